@@ -27,7 +27,8 @@ def decode_amount(c, base: float = MASK_BASE) -> Column:
     Null when the input is null or NaN, or when the amount does not fit in a
     64-bit integer.
     """
-    return F.bround(F.pow(F.lit(float(base)), _col(c)) - F.lit(1.0), 0).try_cast("long")
+    b = base.cast("double") if isinstance(base, Column) else F.lit(float(base))
+    return F.bround(F.pow(b, _col(c)) - F.lit(1.0), 0).try_cast("long")
 
 
 def decode_or_zero(c, base: float = MASK_BASE) -> Column:
