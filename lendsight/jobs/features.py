@@ -169,3 +169,34 @@ def backtest_feature_snapshots(spark: SparkSession, data_dir: str,
     """Feature rows for each monthly cutoff from September to December 2016 with
     the masked total of the following month's loans as label."""
     return ft.backtest_snapshots(load_tables(spark, data_dir), monthly_cutoffs(first, last))
+
+
+def feature_store_refresh(spark: SparkSession, data_dir: str, out: str | None = None,
+                          cutoffs=(dt.date(2016, 9, 1), dt.date(2016, 10, 1), dt.date(2016, 11, 1),
+                                   dt.date(2016, 12, 1))) -> DataFrame:
+    """User features for several monthly cutoffs merged into a table partitioned
+    by cutoff; rewriting a cutoff replaces only that cutoff's rows, so re-running
+    after a stop leaves every ``(cutoff, uid)`` exactly once."""
+    from lendsight.session import checkpoint_root
+    from lendsight.sources.sinks import write_partitioned
+
+    import hashlib
+    import posixpath
+
+    out = out or posixpath.join(checkpoint_root(spark), "lendsight", "feature_store",
+                                hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16], "user_features")
+    t = load_tables(spark, data_dir)
+    feats = ft.user_features(t.users, [Snapshot(c) for c in cutoffs])
+    write_partitioned(feats, out, [CUTOFF])
+    stored = spark.read.schema(feats.schema).parquet(out)
+    return stored.select(*feats.columns)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model feature shifts between the November and December snapshots."""
+    from lendsight.plans.drift import feature_drift as drift
+    from lendsight.plans.model import feature_columns
+
+    t = load_tables(spark, data_dir)
+    both = ft.feature_table(t, [Snapshot(ft.TRAIN_CUTOFF), Snapshot(ft.SCORE_CUTOFF)])
+    return drift(both, feature_columns(both), ft.TRAIN_CUTOFF, ft.SCORE_CUTOFF)

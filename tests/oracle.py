@@ -1,5 +1,6 @@
 """Compare a Spark job with its reference SQL run by DuckDB over the same Parquet files."""
 
+import datetime as dt
 import math
 import os
 
@@ -26,8 +27,8 @@ def _norm(v):
         v = v.item()
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
-    if hasattr(v, "date") and type(v).__name__ == "datetime" and v.hour == 0 and v.minute == 0 and v.second == 0:
-        return v.date()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime.combine(v, dt.time())
     return v
 
 
