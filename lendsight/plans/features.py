@@ -270,6 +270,18 @@ def history_clicks(clicks: DataFrame, snaps: Snapshots) -> DataFrame:
                        daypart("click_time").alias("daypart"))
 
 
+def distinct_weeks(week, months: int):
+    """Number of distinct history weeks as a bitmask count.
+
+    History ages are below ``31 * months`` days, so weeks are small integers;
+    OR-ing one bit per week keeps the aggregate a plain hash aggregate
+    (code-generated, fixed-size buffer) instead of collecting sets.
+    """
+    if (31 * months + 3) // 7 < 63:
+        return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), week))).cast("long")
+    return F.size(F.collect_set(week)).cast("long")
+
+
 def click_summary(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAULT_DOMAINS) -> DataFrame:
     """Entity-level click aggregates per ``(cutoff, uid)``.
 
@@ -288,7 +300,7 @@ def click_summary(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAUL
         F.sum("n").alias("n"),
         F.sum(F.col("n") / (F.lit(1.0) + F.col("week"))).alias("interval_weight"),
         F.min("week").alias("wk_min"), F.max("week").alias("wk_max"),
-        F.size(F.collect_set("week")).alias("weeks"),
+        distinct_weeks(F.col("week"), months).alias("weeks"),
         slot_totals(F.col("n"), F.col("slot"), months).alias("month_counts"),
         *[F.sum(f"dp{d}").alias(f"dp{d}") for d in DAYPARTS],
         *[F.sum(f"pid{v}").alias(f"pid{v}") for v in domains.pid],
