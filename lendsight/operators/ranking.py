@@ -40,13 +40,18 @@ def _groups(df: DataFrame, group_cols: Sequence[str]):
 
 def rank_ranges(df: DataFrame, value: str, group_cols: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Distinct non-null values per group with ``cnt`` and their 1-based rank
-    range ``first``..``last`` in ascending order, plus the group size ``n``."""
+    range ``first``..``last`` in ascending order, plus the group size ``n``.
+
+    Groups are few (whole columns or tables): the bucket bounds (one row per
+    group) and bucket offsets (at most ``buckets`` rows per group) are
+    broadcast, so no join ever gathers one group's values into one task.
+    """
     df, g = _groups(df.where(F.col(value).isNotNull()), group_cols)
     vc = df.groupBy(*g, value).agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / buckets for i in range(1, buckets)]
     if probs:
         bounds = vc.groupBy(*g).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
-        vcb = (vc.join(bounds, g)
+        vcb = (vc.join(F.broadcast(bounds), g)
                .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(value))))
                .drop("_bounds"))
     else:
@@ -58,7 +63,7 @@ def rank_ranges(df: DataFrame, value: str, group_cols: Sequence[str] = (), bucke
                .withColumn("n", F.sum("_bcnt").over(Window.partitionBy(*g)))
                .drop("_bcnt"))
     w_in = Window.partitionBy(*g, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (vcb.join(offsets, [*g, "_bucket"])
+    ranked = (vcb.join(F.broadcast(offsets), [*g, "_bucket"])
               .withColumn("_cum", F.sum("cnt").over(w_in))
               .select(*g, value, "cnt", (F.col("_off") + F.col("_cum") - F.col("cnt") + 1).alias("first"),
                       (F.col("_off") + F.col("_cum")).alias("last"), "n"))

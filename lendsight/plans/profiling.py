@@ -153,8 +153,9 @@ def orphan_event_users(users: DataFrame, tables: dict) -> DataFrame:
     known = users.select("uid").where(F.col("uid").isNotNull())
     out = None
     for name, df in tables.items():
-        orphans = df.where(F.col("uid").isNotNull()).select("uid").join(known, "uid", "left_anti")
-        per = orphans.groupBy("uid").agg(F.count(F.lit(1)).alias("c")).agg(
+        # Rows per uid first: a very frequent uid reaches the join as one row.
+        per_uid = df.where(F.col("uid").isNotNull()).groupBy("uid").agg(F.count(F.lit(1)).alias("c"))
+        per = per_uid.join(known, "uid", "left_anti").agg(
             F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("c"), F.lit(0)).alias("rows"))
         r = df.agg(F.count_if(F.col("uid").isNull()).alias("null_uid_rows")).select(
             F.lit(name).alias("table_name"), per.select("rows").scalar().cast("long").alias("orphan_rows"),
