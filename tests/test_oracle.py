@@ -8,7 +8,7 @@ import pytest
 from lendsight.jobs import job_sql, sql_jobs
 from oracle import assert_same
 
-JOB_MODULES = ("features", "profiling", "ingest", "streams")
+JOB_MODULES = ("features", "profiling", "ingest", "streams", "model")
 
 
 def find_job(name):
