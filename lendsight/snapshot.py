@@ -111,10 +111,15 @@ def tag_history(df: DataFrame, ts: str, snaps: Snapshots, is_date: bool = False)
     kept = df.where(t.isNotNull() & (t >= _bound(t, lo, is_date)) & (t < _bound(t, hi, is_date)))
     if len(snaps) == 1:
         return kept.withColumn(CUTOFF, F.lit(snaps[0].cutoff))
-    cands = F.array(*[F.struct(F.lit(s.cutoff).alias("c"), _bound(t, s.start, is_date).alias("lo"),
-                               _bound(t, s.cutoff, is_date).alias("hi")) for s in snaps])
-    inside = F.filter(cands, lambda s: (t >= s["lo"]) & (t < s["hi"]))
-    return kept.withColumn(CUTOFF, F.explode(F.transform(inside, lambda s: s["c"])))
+    # Cutoffs are month starts, so the snapshots holding an event are exactly
+    # the month starts 1..months after the event's own month, among those asked for.
+    months = snaps[0].months
+    first = F.trunc(t.cast("date"), "month")
+    later = F.explode(F.sequence(F.lit(1), F.lit(months))).alias("_k")
+    return (kept.select("*", later)
+            .withColumn(CUTOFF, F.add_months(first, F.col("_k")))
+            .where(F.col(CUTOFF).isin(*[s.cutoff for s in snaps]))
+            .drop("_k"))
 
 
 def month_slot(ts, months: int) -> Column:

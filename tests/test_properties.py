@@ -182,3 +182,23 @@ def test_approx_profile_quartiles_are_column_values_near_rank(spark, data_root):
     for name, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75)):
         ranks = [i for i, v in enumerate(vals, start=1) if v == row[name]]
         assert ranks and min(abs(k - p * len(vals)) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+@pytest.mark.parametrize("block", ["loan", "window", "click", "order"])
+def test_many_cutoffs_equal_one_at_a_time(spark, data_root, block):
+    t = load_tables(spark, os.path.join(data_root, "odd"))
+    make = {
+        "loan": lambda s: ft.loan_features(t.loans, t.users, s),
+        "window": lambda s: ft.loan_window_features(t.loans, s),
+        "click": lambda s: ft.click_features(t.clicks, s),
+        "order": lambda s: ft.order_features(t.orders, s),
+    }[block]
+    cuts = [Snapshot("2016-10-01"), Snapshot("2016-11-01"), Snapshot("2016-12-01")]
+    together = make(cuts)
+    for c in cuts:
+        a = _sorted_rows(together.where(F.col("cutoff") == F.lit(c.cutoff)))
+        b = _sorted_rows(make(c))
+        assert len(a) == len(b) > 0
+        for ra, rb in zip(a, b):
+            for x, y in zip(ra, rb):
+                assert x == pytest.approx(y, rel=1e-12) if isinstance(x, float) else x == y
