@@ -4,7 +4,9 @@ from lendsight.functions.scalar import (
     age_days,
     age_weeks,
     array_stats,
+    calendar_parts,
     daypart,
+    daypart_label,
     decode_amount,
     decode_or_zero,
     mask_amount,
@@ -15,6 +17,6 @@ from lendsight.functions.scalar import (
 )
 
 __all__ = [
-    "age_days", "age_weeks", "array_stats", "daypart", "decode_amount", "decode_or_zero",
+    "age_days", "age_weeks", "array_stats", "calendar_parts", "daypart", "daypart_label", "decode_amount", "decode_or_zero",
     "mask_amount", "month_start", "net_payment", "normal_quantile", "recency_weight",
 ]

@@ -55,6 +55,17 @@ def daypart(ts) -> Column:
             .when(h.between(4, 7), 5).when(h.isNotNull(), 6))
 
 
+def daypart_label(ts, prefix: str) -> Column:
+    """``{prefix}_hour_0N`` label of the part of the day (see :func:`daypart`)."""
+    return F.concat(F.lit(f"{prefix}_hour_0"), daypart(ts).cast("string"))
+
+
+def calendar_parts(ts) -> list[Column]:
+    """Calendar month (1-12) and hour of the day (0-23) of a typed timestamp."""
+    t = _col(ts)
+    return [F.month(t).alias("month"), F.hour(t).alias("hour")]
+
+
 def age_days(ts, cutoff) -> Column:
     """Whole days from an event (date or zone-less timestamp) to the cutoff, floored.
 

@@ -178,7 +178,7 @@ def feature_store_refresh(spark: SparkSession, data_dir: str, out: str | None =
     by cutoff; rewriting a cutoff replaces only that cutoff's rows, so re-running
     after a stop leaves every ``(cutoff, uid)`` exactly once."""
     from lendsight.session import checkpoint_root
-    from lendsight.sources.sinks import write_partitioned
+    from lendsight.sources.sinks import materialize_features
 
     import hashlib
     import posixpath
@@ -187,9 +187,7 @@ def feature_store_refresh(spark: SparkSession, data_dir: str, out: str | None =
                                 hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16], "user_features")
     t = load_tables(spark, data_dir)
     feats = ft.user_features(t.users, [Snapshot(c) for c in cutoffs])
-    write_partitioned(feats, out, [CUTOFF])
-    stored = spark.read.schema(feats.schema).parquet(out)
-    return stored.select(*feats.columns)
+    return materialize_features(feats, out)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

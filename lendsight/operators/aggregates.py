@@ -94,8 +94,28 @@ def decayed_sums(weight: Column, value: Column, names=("weight", "weighted")) ->
     return [F.sum(weight).alias(names[0]), F.sum(weight * value).alias(names[1])]
 
 
-def cadence(week_min: Column, week_max: Column, n: Column, horizon: int = 13) -> Column:
+def cadence(week_min: Column, week_max: Column, n: Column, horizon: int = 13, as_written: bool = False) -> Column:
     """Mean gap in weeks between events: ``(max - min) / (n - 1)``, or
-    ``horizon - week`` for a single event or week."""
-    return F.when(n >= 2, (week_max - week_min) / (n - F.lit(1))).otherwise(
-        (F.lit(horizon) - week_min).cast("double"))
+    ``horizon - week`` for a single event or week.
+
+    ``as_written=True`` gives the older click formula ``(max - min) / n - 1``,
+    kept for comparing with features computed that way.
+    """
+    gap = ((week_max - week_min) / n - F.lit(1)) if as_written else ((week_max - week_min) / (n - F.lit(1)))
+    return F.when(n >= 2, gap).otherwise((F.lit(horizon) - week_min).cast("double"))
+
+
+def period_pivot(df: DataFrame, key, period: str, value: str, periods: Sequence, prefix: str) -> DataFrame:
+    """One total column per listed period, ``{prefix}{i}`` for the i-th period
+    (1-based); idle periods are 0."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(*[
+        F.coalesce(F.sum(F.when(F.col(period) == F.lit(p), F.col(value))), F.lit(0)).alias(f"{prefix}{i}")
+        for i, p in enumerate(periods, start=1)])
+
+
+def first_last_event(df: DataFrame, key, week: str = "week") -> DataFrame:
+    """Age in weeks of each entity's newest (``last_week``) and oldest
+    (``first_week``) event; ties do not matter, only the ages are kept."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.groupBy(*keys).agg(F.min(week).alias("last_week"), F.max(week).alias("first_week"))

@@ -106,6 +106,15 @@ def sorted_values(df: DataFrame, value: str, group_cols: Sequence[str] = (), buc
     return pieces.select(*g, F.explode(F.sequence(start, stop)).alias("rank"), F.col(value), "n")
 
 
+def thin_ranks(sorted_rows: DataFrame, points: int) -> DataFrame:
+    """Keep about ``points`` evenly spaced ranks (always the first and last) of
+    :func:`sorted_values` output, for plotting very long curves."""
+    step = F.greatest(F.lit(1.0), (F.col("n") - 1) / F.lit(max(points - 1, 1)))
+    k = F.round((F.col("rank") - 1) / step)
+    keep = (F.abs(F.col("rank") - 1 - F.round(k * step)) < 0.5) | (F.col("rank") == F.col("n"))
+    return sorted_rows.where(keep)
+
+
 def top_entities(df: DataFrame, key: str, k: int = 5, count_name: str = "count") -> DataFrame:
     """The ``k`` entities with the most rows, ties broken by the smaller key.
 

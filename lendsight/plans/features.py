@@ -308,7 +308,7 @@ def click_summary(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAUL
     ).withColumn("mstats", array_stats(F.col("month_counts")))
 
 
-def _click_columns(domains: Domains) -> dict:
+def _click_columns(domains: Domains, as_written: bool = False) -> dict:
     n = F.col("n")
     st = F.col("mstats")
     cols = {"interval_weight": F.col("interval_weight")}
@@ -327,7 +327,7 @@ def _click_columns(domains: Domains) -> dict:
     cols["click_month_std"] = st["std"]
     cols["click_month_count"] = st["count"]
     cols["click_month_sum"] = st["sum"]
-    gap = cadence(F.col("wk_min"), F.col("wk_max"), F.col("weeks"), CADENCE_HORIZON)
+    gap = cadence(F.col("wk_min"), F.col("wk_max"), F.col("weeks"), CADENCE_HORIZON, as_written)
     cols["last_click_interval"] = F.col("wk_min").cast("int")
     cols["per_click_interval"] = F.lit(CADENCE_HORIZON)
     cols["per_interval"] = gap
@@ -348,9 +348,11 @@ def click_features(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAU
     return click_block(clicks, snaps, click_feature_names(domains), domains)
 
 
-def click_block(clicks: DataFrame, snaps: Snapshots, names: Sequence[str], domains: Domains = DEFAULT_DOMAINS) -> DataFrame:
+def click_block(clicks: DataFrame, snaps: Snapshots, names: Sequence[str], domains: Domains = DEFAULT_DOMAINS,
+                as_written: bool = False) -> DataFrame:
+    """A projection of the click block; ``as_written`` selects the older gap formula."""
     s = click_summary(clicks, snaps, domains)
-    cols = _click_columns(domains)
+    cols = _click_columns(domains, as_written)
     return s.select(*KEYS, *[cols[c].alias(c) for c in names])
 
 

@@ -204,12 +204,19 @@ def _month_loans(loans: DataFrame, month: dt.date, base: float = 5) -> DataFrame
     return loans.where(F.col("uid").isNotNull() & (t >= ts_literal(month)) & (t < ts_literal(nxt)))
 
 
-def reconcile_month(loans: DataFrame, loan_sums: DataFrame, month: dt.date = dt.date(2016, 11, 1)) -> DataFrame:
-    """Decoded loans of one month per user against the decoded monthly total:
-    ``uid``, ``loan_total``, ``loan_sum``, ``diff`` (null when a side is missing)."""
-    detail = (_month_loans(loans, month).select("uid", decode_amount("loan_amount").alias("a"))
+def reconcile_month(loans: DataFrame, loan_sums: DataFrame, month: dt.date = dt.date(2016, 11, 1),
+                    decode: bool = True) -> DataFrame:
+    """Loans of one month per user against the monthly total: ``uid``,
+    ``loan_total``, ``loan_sum``, ``diff`` (null when a side is missing).
+
+    With ``decode=True`` both sides are decoded amounts; with ``decode=False``
+    the stored masked values are summed and compared as they are.
+    """
+    value = decode_amount("loan_amount") if decode else F.when(~F.isnan("loan_amount"), F.col("loan_amount"))
+    total = decode_amount("loan_sum") if decode else F.col("loan_sum")
+    detail = (_month_loans(loans, month).select("uid", value.alias("a"))
               .where(F.col("a").isNotNull()).groupBy("uid").agg(F.sum("a").alias("loan_total")))
-    summary = loan_sums.where(F.col("month") == month.month).select("uid", decode_amount("loan_sum").alias("loan_sum"))
+    summary = loan_sums.where(F.col("month") == month.month).select("uid", total.alias("loan_sum"))
     return (detail.join(summary, "uid", "full")
             .select("uid", "loan_total", "loan_sum", (F.col("loan_sum") - F.col("loan_total")).alias("diff")))
 

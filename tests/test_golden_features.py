@@ -115,3 +115,26 @@ def test_training_and_scoring_columns_match(golden):
     train = ft.training_table(golden).drop("label").columns
     score = ft.scoring_table(golden).columns
     assert train == score
+
+
+def test_click_gap_as_written(golden):
+    rows = by_uid(ft.click_block(golden.clicks, SNAP, ["per_interval", "exceed_interval"], as_written=True))
+    assert rows[1]["per_interval"] == pytest.approx(2) and rows[1]["exceed_interval"] == pytest.approx(2)
+
+
+def test_period_helpers(spark, golden):
+    from lendsight.operators.aggregates import first_last_event, period_pivot
+
+    loans = ft.usable_loans(golden.loans, SNAP)
+    piv = by_uid(period_pivot(loans, "uid", "slot", "amount", [1, 2, 3], "m"))
+    assert (piv[1]["m1"], piv[1]["m2"], piv[1]["m3"]) == (624, 3124, 15748)
+    fl = by_uid(first_last_event(loans, "uid"))
+    assert (fl[1]["last_week"], fl[1]["first_week"]) == (0, 12)
+
+
+def test_thinned_curve_keeps_ends(spark):
+    from lendsight.operators.ranking import sorted_values, thin_ranks
+
+    df = spark.range(1000).selectExpr("cast(id % 97 as double) as v")
+    got = [r["rank"] for r in thin_ranks(sorted_values(df, "v"), 11).orderBy("rank").collect()]
+    assert got[0] == 1 and got[-1] == 1000 and 10 <= len(got) <= 12
