@@ -1,4 +1,4 @@
-"""Run one job and write its result: ``python -m lendsight JOB DATA_DIR OUT [FORMAT]``."""
+"""Run one job and write its result to a new folder: ``python -m lendsight JOB DATA_DIR OUT [FORMAT]``."""
 
 import sys
 
@@ -20,7 +20,7 @@ def main(argv):
         print(f"unknown job {job}")
         return 2
     spark = SparkSession.builder.appName(f"lendsight-{job}").getOrCreate()
-    fn(spark, data_dir).write.mode("overwrite").format(fmt).save(out)
+    fn(spark, data_dir).write.mode("errorifexists").format(fmt).save(out)
     return 0
 
 

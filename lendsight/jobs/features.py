@@ -187,7 +187,7 @@ def feature_store_refresh(spark: SparkSession, data_dir: str, out: str | None =
                                 hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16], "user_features")
     t = load_tables(spark, data_dir)
     feats = ft.user_features(t.users, [Snapshot(c) for c in cutoffs])
-    return materialize_features(feats, out)
+    return materialize_features(feats, out, cutoffs)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,13 +78,14 @@ def ingest_loan_sums(loan_sums: DataFrame, month: int = 11):
 
 def store(accepted: DataFrame, rejected: DataFrame, out: str, partition_cols=()):
     """Write accepted rows to ``out/accepted`` and rejects to ``out/quarantine``
-    (replacing an earlier run there) and return both stored copies."""
+    and return both stored copies. ``out`` must be new: existing output is
+    never replaced."""
     spark = accepted.sparkSession
     acc_path, rej_path = posixpath.join(out, "accepted"), posixpath.join(out, "quarantine")
-    w = accepted.write.mode("overwrite")
+    w = accepted.write.mode("errorifexists")
     if partition_cols:
         w = w.partitionBy(*partition_cols)
     w.parquet(acc_path)
-    rejected.write.mode("overwrite").parquet(rej_path)
+    rejected.write.mode("errorifexists").parquet(rej_path)
     stored = spark.read.parquet(acc_path).select(*accepted.columns)
     return stored, spark.read.parquet(rej_path)
