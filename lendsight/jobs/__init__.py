@@ -3,8 +3,8 @@
 Each job is a function ``(spark, data_dir) -> DataFrame`` with the defaults a
 data team runs (training cutoff 2016-11-01, scoring cutoff 2016-12-01). Jobs
 that store results write below the session's ``spark.checkpoint.dir`` and
-return the stored copy. Reference SQL for a job, where SQL can state its
-result, sits beside it as ``<job>.sql`` and is read with :func:`job_sql`.
+return the stored copy. SQL stating the expected result of a job, where SQL can state it,
+sits beside it as ``<job>.sql`` and is read with :func:`job_sql`.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from importlib import resources
 
 
 def job_sql(name: str) -> str | None:
-    """The reference SQL of a job (DuckDB dialect over views named after the tables)."""
+    """The SQL stating the expected result of a job (DuckDB dialect over views named after the tables)."""
     f = resources.files(__package__).joinpath(f"{name}.sql")
     return f.read_text() if f.is_file() else None
 

@@ -4,7 +4,7 @@ Both snapshots come from one multi-cutoff feature table (one scan per log).
 Features are turned into long rows ``(feature, cutoff, value)`` as the model
 sees them (nulls as 0), and per feature the report gives each snapshot's
 null share, mean and deviation, and the population stability index (PSI)
-over ten bins cut at the reference snapshot's approximate deciles.
+over ten bins cut at the baseline snapshot's approximate deciles.
 """
 
 from __future__ import annotations
@@ -20,17 +20,17 @@ from lendsight.snapshot import CUTOFF
 PSI_FLOOR = 1e-4
 
 
-def feature_drift(table: DataFrame, features: Sequence[str], reference, current, bins: int = 10) -> DataFrame:
-    """Per feature: null shares, means, deviations and PSI of ``current`` against ``reference``."""
+def feature_drift(table: DataFrame, features: Sequence[str], baseline, current, bins: int = 10) -> DataFrame:
+    """Per feature: null shares, means, deviations and PSI of ``current`` against ``baseline``."""
     entries = F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("raw")) for f in features]))
-    long = (table.where(F.col(CUTOFF).isin(reference, current))
+    long = (table.where(F.col(CUTOFF).isin(baseline, current))
             .select(F.col(CUTOFF), entries.alias("e")).select(CUTOFF, "e.feature", "e.raw")
             .withColumn("value", F.coalesce(F.when(~F.isnan("raw"), F.col("raw")), F.lit(0.0))))
     # The long table feeds three aggregates; a reliable checkpoint computes it once.
     checkpoint_root(table.sparkSession)
     long = long.checkpoint(eager=True)
-    is_ref = F.col(CUTOFF) == F.lit(reference)
+    is_ref = F.col(CUTOFF) == F.lit(baseline)
     probs = [i / bins for i in range(1, bins)]
     edges = long.where(is_ref).groupBy("feature").agg(F.percentile_approx("value", probs, 10000).alias("edges"))
     binned = (long.join(F.broadcast(edges), "feature", "left")

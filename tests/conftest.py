@@ -39,6 +39,7 @@ def _d(s):
     return dt.date.fromisoformat(s)
 
 
+# A four-user fixture made up for the tests; expected values are worked out by hand.
 GOLDEN = {
     "t_user": [
         (1, 30, 1, _d("2016-01-15"), 5.0),

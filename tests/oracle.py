@@ -1,4 +1,4 @@
-"""Compare a Spark job with its reference SQL run by DuckDB over the same Parquet files."""
+"""Compare a Spark job with the SQL of its expected result, run by DuckDB over the same Parquet files."""
 
 import datetime as dt
 import math

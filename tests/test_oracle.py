@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB at scale 0.01."""
+"""Every job with expected-result SQL returns the same rows as DuckDB at scale 0.01."""
 
 import importlib
 import os

@@ -43,12 +43,14 @@ def test_events_at_or_after_cutoff_change_nothing(spark):
 
 def test_history_start_is_included(spark):
     rows = dict(GOLDEN)
+    # Made-up loans at the first instant of the history and just before it.
     rows["t_loan"] = [(9, dt.datetime(2016, 8, 1, 0, 0, 0), 2.0, 1), (9, dt.datetime(2016, 7, 31, 23, 59, 59), 2.0, 1)]
     got = ft.loan_features(FrameTables(spark, rows).loans, FrameTables(spark, rows).users, Snapshot("2016-11-01"))
     assert [r["plannum_sum"] for r in got.collect()] == [1]
 
 
 def test_history_crosses_new_year(spark):
+    # Made-up loans on both sides of New Year.
     rows = {"t_loan": [(5, dt.datetime(2016, 11, 15), 3.0, 1), (5, dt.datetime(2017, 1, 20), 3.0, 1)]}
     t = FrameTables(spark, rows)
     r = ft.loan_features(t.loans, t.users, Snapshot("2017-02-01")).collect()[0]
@@ -92,6 +94,7 @@ def test_ingestion_keeps_every_row_once(spark, data_root):
 
 
 def test_ingestion_reasons_follow_check_order(spark):
+    # Made-up loan rows, one per failed check, plus one valid row.
     rows = [(None, None, 1.0, 1), (1, None, 1.0, None), (1, dt.datetime(2016, 9, 1), 1.0, None),
             (1, dt.datetime(2016, 9, 1), 1.0, 2), (1, dt.datetime(2016, 9, 1), float("nan"), 3),
             (1, dt.datetime(2016, 9, 1), 500.0, 3), (1, dt.datetime(2016, 9, 1), 2.0, 12)]
@@ -138,7 +141,7 @@ def test_normal_qq_matches_brute_force(spark, data_root):
 
 
 def test_ranks_with_a_hot_value(spark):
-    # A value held by most rows, plus odd rows (nulls, ties, negatives).
+    # Made-up values: one held by most rows, plus odd rows (nulls, ties, negatives).
     rows = [(0.0,)] * 5000 + [(float(i % 37) - 5,) for i in range(3000)] + [(None,)] * 10
     df = spark.createDataFrame(rows, "v double")
     got = sorted_values(df, "v", buckets=8, chunk=700).orderBy("rank").collect()
