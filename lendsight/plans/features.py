@@ -30,7 +30,10 @@ from lendsight.functions.scalar import (
 )
 from lendsight.operators.aggregates import cadence, count_where, slot_totals
 from lendsight.operators.transforms import attach_features, one_hot
-from lendsight.snapshot import CUTOFF, Snapshot, Snapshots, as_snapshots, month_slot, tag_history, ts_literal
+from lendsight.snapshot import (
+    CUTOFF, Snapshot, Snapshots, as_snapshots, cutoff_expr, month_slot, snapshot_keys, tag_history, ts_literal,
+    with_cutoff,
+)
 
 KEY = "uid"
 KEYS = [CUTOFF, KEY]
@@ -92,20 +95,21 @@ def usable_loans(loans: DataFrame, snaps: Snapshots) -> DataFrame:
     """History loans with a user, a positive plan and a decodable amount, with
     their age, week, recency weight, history month and daypart."""
     months = _months(snaps)
+    keys, cut = snapshot_keys(snaps), cutoff_expr(snaps)
     hist = tag_history(loans.where(F.col(KEY).isNotNull()), "loan_time", snaps)
-    days = age_days("loan_time", CUTOFF)
-    return (hist.select(CUTOFF, KEY, "loan_time", "plannum", decode_amount("loan_amount").alias("amount"))
+    days = age_days("loan_time", cut)
+    return (hist.select(*keys, "loan_time", "plannum", decode_amount("loan_amount").alias("amount"))
             .where((F.col("plannum") > 0) & F.col("amount").isNotNull())
-            .select(CUTOFF, KEY, "amount", "plannum", days.alias("days"),
-                    month_slot("loan_time", months).alias("slot"), daypart("loan_time").alias("daypart"))
+            .select(*keys, "amount", "plannum", days.alias("days"),
+                    month_slot("loan_time", months, cut).alias("slot"), daypart("loan_time").alias("daypart"))
             .withColumn("week", age_weeks("days"))
             .withColumn("weight", recency_weight("week")))
 
 
-def _loan_partials(usable: DataFrame, months: int) -> DataFrame:
+def _loan_partials(usable: DataFrame, months: int, keys) -> DataFrame:
     repay = F.when(F.col("plannum") >= F.lit(months + 1) - F.col("slot"),
                    F.col("amount") / F.col("plannum")).otherwise(F.lit(0.0))
-    return usable.groupBy(CUTOFF, KEY, "slot").agg(
+    return usable.groupBy(*keys, "slot").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("amount"),
         F.sum("plannum").cast("long").alias("plannum"),
@@ -123,8 +127,9 @@ def loan_summary(loans: DataFrame, snaps: Snapshots) -> DataFrame:
     """Entity-level loan aggregates per ``(cutoff, uid)``: totals, shares,
     per-month totals array and cadence inputs. The basis of every loan block."""
     months = _months(snaps)
-    part = _loan_partials(usable_loans(loans, snaps), months)
-    agg = part.groupBy(CUTOFF, KEY).agg(
+    keys = snapshot_keys(snaps)
+    part = _loan_partials(usable_loans(loans, snaps), months, keys)
+    agg = part.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.sum("amount").alias("loan_amount"),
         F.sum("plannum").alias("plannum"),
@@ -137,7 +142,7 @@ def loan_summary(loans: DataFrame, snaps: Snapshots) -> DataFrame:
         *[F.sum(f"dp{d}").alias(f"dp{d}") for d in DAYPARTS],
         *[F.sum(f"pl{p}").alias(f"pl{p}") for p in PLAN_VALUES],
     )
-    return agg.withColumn("mstats", array_stats(F.col("month_totals")))
+    return with_cutoff(agg.withColumn("mstats", array_stats(F.col("month_totals"))), snaps)
 
 
 def _loan_columns(s: DataFrame, months: int) -> dict:
@@ -247,26 +252,28 @@ def loan_window_features(loans: DataFrame, snaps: Snapshots, edges: Sequence[int
     wide afterwards, so each exact median buffers only that band's distinct
     amounts.
     """
+    keys = snapshot_keys(snaps)
     usable = usable_loans(loans, snaps).withColumn("band", _band(F.col("days"), edges))
-    long = usable.groupBy(CUTOFF, KEY, "band").agg(
+    long = usable.groupBy(*keys, "band").agg(
         F.min("amount").cast("double").alias("min"), F.max("amount").cast("double").alias("max"),
         F.avg("amount").alias("mean"), F.stddev_samp("amount").alias("std"),
         F.count(F.lit(1)).cast("double").alias("count"), F.sum("amount").cast("double").alias("sum"),
         F.median("amount").alias("median"))
-    wide = long.groupBy(CUTOFF, KEY).agg(*[
+    wide = long.groupBy(*keys).agg(*[
         F.max(F.when(F.col("band") == hi, F.col(stat))).alias(f"{prefix}_{hi}_{stat}")
         for hi in edges[1:] for stat in BAND_STATS])
-    return wide.na.fill(0.0)
+    return with_cutoff(wide.na.fill(0.0), snaps)
 
 
 # ---------------------------------------------------------------- clicks
 
 def history_clicks(clicks: DataFrame, snaps: Snapshots) -> DataFrame:
     months = _months(snaps)
+    keys, cut = snapshot_keys(snaps), cutoff_expr(snaps)
     hist = tag_history(clicks.where(F.col(KEY).isNotNull()), "click_time", snaps)
-    return hist.select(CUTOFF, KEY, "pid", "param",
-                       age_weeks(age_days("click_time", CUTOFF)).alias("week"),
-                       month_slot("click_time", months).alias("slot"),
+    return hist.select(*keys, "pid", "param",
+                       age_weeks(age_days("click_time", cut)).alias("week"),
+                       month_slot("click_time", months, cut).alias("slot"),
                        daypart("click_time").alias("daypart"))
 
 
@@ -290,13 +297,14 @@ def click_summary(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAUL
     clicks a user makes.
     """
     months = _months(snaps)
+    keys = snapshot_keys(snaps)
     h = history_clicks(clicks, snaps)
-    part = h.groupBy(CUTOFF, KEY, "slot", "week").agg(
+    part = h.groupBy(*keys, "slot", "week").agg(
         F.count(F.lit(1)).alias("n"),
         *[count_where(F.col("daypart") == d).alias(f"dp{d}") for d in DAYPARTS],
         *[count_where(F.col("pid") == v).alias(f"pid{v}") for v in domains.pid],
         *[count_where(F.col("param") == v).alias(f"param{v}") for v in domains.param])
-    return part.groupBy(CUTOFF, KEY).agg(
+    out = part.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.sum(F.col("n") / (F.lit(1.0) + F.col("week"))).alias("interval_weight"),
         F.min("week").alias("wk_min"), F.max("week").alias("wk_max"),
@@ -306,6 +314,7 @@ def click_summary(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAUL
         *[F.sum(f"pid{v}").alias(f"pid{v}") for v in domains.pid],
         *[F.sum(f"param{v}").alias(f"param{v}") for v in domains.param],
     ).withColumn("mstats", array_stats(F.col("month_counts")))
+    return with_cutoff(out, snaps)
 
 
 def _click_columns(domains: Domains, as_written: bool = False) -> dict:
@@ -360,25 +369,28 @@ def click_block(clicks: DataFrame, snaps: Snapshots, names: Sequence[str], domai
 
 def history_orders(orders: DataFrame, snaps: Snapshots) -> DataFrame:
     months = _months(snaps)
+    keys, cut = snapshot_keys(snaps), cutoff_expr(snaps)
     hist = tag_history(orders.where(F.col(KEY).isNotNull()), "buy_time", snaps, is_date=True)
     price = decode_or_zero("price")
     discount = decode_or_zero("discount")
-    week = age_weeks(age_days("buy_time", CUTOFF))
-    return hist.select(CUTOFF, KEY, month_slot("buy_time", months).alias("slot"),
+    week = age_weeks(age_days("buy_time", cut))
+    return hist.select(*keys, month_slot("buy_time", months, cut).alias("slot"),
                        discount.alias("discount"), net_payment(price, F.col("qty"), discount).alias("pay"),
                        recency_weight(week).alias("weight"))
 
 
 def order_summary(orders: DataFrame, snaps: Snapshots) -> DataFrame:
     months = _months(snaps)
-    part = history_orders(orders, snaps).groupBy(CUTOFF, KEY, "slot").agg(
+    keys = snapshot_keys(snaps)
+    part = history_orders(orders, snaps).groupBy(*keys, "slot").agg(
         F.count(F.lit(1)).alias("n"), F.sum("pay").alias("pay"), F.sum("discount").alias("discount"),
         F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("pay")).alias("wpay"))
-    return part.groupBy(CUTOFF, KEY).agg(
+    out = part.groupBy(*keys).agg(
         F.sum("n").alias("n"), F.sum("weight").alias("buy_weight"), F.sum("wpay").alias("real_buy_weight"),
         F.sum("pay").alias("real_pay"), F.sum("discount").alias("discount"),
         slot_totals(F.coalesce(F.col("pay"), F.lit(0).cast("long")), F.col("slot"), months).alias("month_pay"),
     ).withColumn("mstats", array_stats(F.col("month_pay")))
+    return with_cutoff(out, snaps)
 
 
 def _order_columns(as_written: bool = False) -> dict:
@@ -454,8 +466,12 @@ def feature_blocks(tables, snaps: Snapshots, domains: Domains = DEFAULT_DOMAINS)
 
 def feature_table(tables, snaps: Snapshots, domains: Domains = DEFAULT_DOMAINS) -> DataFrame:
     """Every registered user at every cutoff with all feature blocks; gaps stay null."""
+    keys = snapshot_keys(snaps)
     spine = user_features(tables.users, snaps, domains.sex)
-    return attach_features(spine, feature_blocks(tables, snaps, domains), KEYS)
+    blocks = feature_blocks(tables, snaps, domains)
+    if keys == [KEY]:
+        blocks = [b.drop(CUTOFF) for b in blocks]
+    return attach_features(spine, blocks, keys)
 
 
 def training_table(tables, snap: Snapshot = Snapshot(TRAIN_CUTOFF), domains: Domains = DEFAULT_DOMAINS) -> DataFrame:

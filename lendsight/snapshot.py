@@ -98,7 +98,8 @@ def _bound(ts: Column, day: dt.date, is_date: bool) -> Column:
 
 
 def tag_history(df: DataFrame, ts: str, snaps: Snapshots, is_date: bool = False) -> DataFrame:
-    """Keep events inside a snapshot's history and add its ``cutoff`` column.
+    """Keep events inside a snapshot's history; with several snapshots, add the
+    ``cutoff`` column (one row per snapshot holding the event).
 
     ``ts`` is compared with literals of its own type, so the filter reaches the
     Parquet scan as a pushed predicate. Events before the history start or at
@@ -110,7 +111,8 @@ def tag_history(df: DataFrame, ts: str, snaps: Snapshots, is_date: bool = False)
     hi = max(s.cutoff for s in snaps)
     kept = df.where(t.isNotNull() & (t >= _bound(t, lo, is_date)) & (t < _bound(t, hi, is_date)))
     if len(snaps) == 1:
-        return kept.withColumn(CUTOFF, F.lit(snaps[0].cutoff))
+        # One snapshot: the cutoff is a constant, not a grouping column (see cutoff_expr).
+        return kept
     # Cutoffs are month starts, so the snapshots holding an event are exactly
     # the month starts 1..months after the event's own month, among those asked for.
     months = snaps[0].months
@@ -122,10 +124,35 @@ def tag_history(df: DataFrame, ts: str, snaps: Snapshots, is_date: bool = False)
             .drop("_k"))
 
 
-def month_slot(ts, months: int) -> Column:
+def cutoff_expr(snaps: Snapshots) -> Column:
+    """The cutoff of tagged events: a literal for one snapshot, else the ``cutoff`` column."""
+    snaps = as_snapshots(snaps)
+    return F.lit(snaps[0].cutoff) if len(snaps) == 1 else F.col(CUTOFF)
+
+
+def snapshot_keys(snaps: Snapshots, key: str = "uid") -> list[str]:
+    """Grouping keys of per-entity aggregates.
+
+    With one snapshot the constant cutoff is left out, so aggregates are
+    partitioned by the entity key alone and later joins on it need no
+    further shuffle.
+    """
+    return [key] if len(as_snapshots(snaps)) == 1 else [CUTOFF, key]
+
+
+def with_cutoff(df: DataFrame, snaps: Snapshots, key: str = "uid") -> DataFrame:
+    """Make sure a per-entity frame carries ``cutoff`` first and the key second."""
+    snaps = as_snapshots(snaps)
+    if CUTOFF not in df.columns:
+        df = df.withColumn(CUTOFF, F.lit(snaps[0].cutoff))
+    rest = [c for c in df.columns if c not in (CUTOFF, key)]
+    return df.select(CUTOFF, key, *rest)
+
+
+def month_slot(ts, months: int, cutoff: Column | None = None) -> Column:
     """History month of an event, 1 for the oldest (m1) up to ``months`` (the newest)."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    c = F.col(CUTOFF)
+    c = F.col(CUTOFF) if cutoff is None else cutoff
     diff = (F.year(t) * 12 + F.month(t)) - (F.year(c) * 12 + F.month(c))
     return (diff + F.lit(months + 1)).cast("int")
 
