@@ -1,0 +1,2064 @@
+-- Feature rows of every user at the cutoffs 2016-09-01 to 2016-12-01, with the label of the
+-- month starting at the cutoff: the masked total of its decoded loans, 0 without loans.
+WITH feats AS (
+SELECT DATE '2016-09-01' AS cutoff, f.* FROM (
+WITH uf AS (
+SELECT uid, age,
+       CASE WHEN "limit" IS NULL OR isnan("limit") THEN NULL
+            ELSE TRY_CAST(round_even(pow(5.0, "limit") - 1, 0) AS BIGINT) END AS "limit",
+       CAST(DATE '2016-09-01' - active_date AS INTEGER) AS day,
+       CAST(floor(((DATE '2016-09-01' - active_date) + 3) / 7.0) AS INTEGER) AS week,
+       CASE WHEN sex = 1 THEN 1 ELSE 0 END AS sex_1, CASE WHEN sex = 2 THEN 1 ELSE 0 END AS sex_2
+FROM t_user
+),
+lf AS (
+WITH w AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-09-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid, CAST(sum(amount) AS BIGINT) AS loan_amount, CAST(sum(plannum) AS BIGINT) AS plannum,
+       sum(weight) AS distanceTimeWeight, sum(weight * amount) AS loan_weight
+FROM u GROUP BY uid
+),
+r AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-09-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid, sum(CASE WHEN plannum >= 4 - slot THEN CAST(amount AS DOUBLE) / plannum ELSE 0.0 END) AS repay
+FROM u GROUP BY uid
+),
+a AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-09-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, count(DISTINCT slot) AS act, max(CASE WHEN slot = 1 THEN 1 ELSE 0 END) AS a1,
+             max(CASE WHEN slot = 2 THEN 1 ELSE 0 END) AS a2, max(CASE WHEN slot = 3 THEN 1 ELSE 0 END) AS a3,
+             sum(plannum) AS pl, sum(amount) AS amt
+      FROM u GROUP BY uid)
+SELECT uid, CAST(act AS INTEGER) AS active_months,
+       CAST(a1 = a2 AS INTEGER) AS loan_continue_m1m2, CAST(a1 = a3 AS INTEGER) AS loan_continue_m1m3,
+       CAST(a2 = a3 AS INTEGER) AS loan_continue_m2m3, CAST(a1 + a2 + a3 = 3 AS INTEGER) AS loan_continue_all,
+       CAST(pl AS DOUBLE) / act AS per_month_plannum, CAST(amt AS DOUBLE) / act AS per_month_amount
+FROM g
+),
+s AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-09-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+m AS (SELECT uid, slot, sum(amount) AS total FROM u GROUP BY uid, slot)
+SELECT uid, CAST(min(total) AS BIGINT) AS month_min, CAST(avg(total) AS DOUBLE) AS month_mean,
+       CAST(max(total) AS BIGINT) AS month_max, coalesce(stddev_samp(total), 0.0) AS month_std,
+       CAST(median(total) AS DOUBLE) AS month_median
+FROM m GROUP BY uid
+),
+d AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-09-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid,
+       count(*) FILTER (WHERE daypart = 1) / count(*) AS loan_hour_01,
+       count(*) FILTER (WHERE daypart = 2) / count(*) AS loan_hour_02,
+       count(*) FILTER (WHERE daypart = 3) / count(*) AS loan_hour_03,
+       count(*) FILTER (WHERE daypart = 4) / count(*) AS loan_hour_04,
+       count(*) FILTER (WHERE daypart = 5) / count(*) AS loan_hour_05,
+       count(*) FILTER (WHERE daypart = 6) / count(*) AS loan_hour_06
+FROM u GROUP BY uid
+),
+c AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-09-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, min(week) AS wmin, max(week) AS wmax, count(*) AS n FROM u GROUP BY uid)
+SELECT uid, CAST(wmin AS INTEGER) AS diff_week,
+       CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS per_loan_time_interval,
+       wmin - CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS exceed_per_interval
+FROM g
+),
+x AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-09-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, max(amount) AS amax, max(week) AS wmax,
+             coalesce(sum(amount) FILTER (WHERE slot = 1), 0) AS t1,
+             coalesce(sum(amount) FILTER (WHERE slot = 2), 0) AS t2,
+             coalesce(sum(amount) FILTER (WHERE slot = 3), 0) AS t3
+      FROM u GROUP BY uid),
+usr AS (SELECT uid, active_date,
+               CASE WHEN "limit" IS NULL OR isnan("limit") THEN NULL
+                    ELSE TRY_CAST(round_even(pow(5.0, "limit") - 1, 0) AS BIGINT) END AS lim
+        FROM t_user)
+SELECT g.uid, CAST(CASE WHEN usr.lim IS NULL THEN g.amax ELSE greatest(usr.lim, g.amax) END AS BIGINT) AS new_limit,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t1 - usr.lim END AS BIGINT) AS loan_exceed_m1,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t2 - usr.lim END AS BIGINT) AS loan_exceed_m2,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t3 - usr.lim END AS BIGINT) AS loan_exceed_m3,
+       CAST(coalesce(CAST(floor(((DATE '2016-09-01' - usr.active_date) + 3) / 7.0) AS INTEGER) - g.wmax, 0) AS INTEGER)
+           AS active_loan_distance
+FROM g LEFT JOIN usr ON g.uid = usr.uid
+),
+p AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-09-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid,
+       count(*) FILTER (WHERE plannum = 1) / count(*) AS plannum_01,
+       count(*) FILTER (WHERE plannum = 3) / count(*) AS plannum_03,
+       count(*) FILTER (WHERE plannum = 6) / count(*) AS plannum_06,
+       count(*) FILTER (WHERE plannum = 12) / count(*) AS plannum_12,
+       CAST(count(*) AS BIGINT) AS plannum_sum
+FROM u GROUP BY uid
+)
+SELECT w.uid, w."loan_amount", w."plannum", w."distanceTimeWeight", w."loan_weight", r."repay", a."active_months", a."loan_continue_m1m2", a."loan_continue_m1m3", a."loan_continue_m2m3", a."loan_continue_all", a."per_month_plannum", a."per_month_amount", s."month_min", s."month_mean", s."month_max", s."month_std", s."month_median", d."loan_hour_01", d."loan_hour_02", d."loan_hour_03", d."loan_hour_04", d."loan_hour_05", d."loan_hour_06", c."diff_week", c."per_loan_time_interval", c."exceed_per_interval", x."new_limit", x."loan_exceed_m1", x."loan_exceed_m2", x."loan_exceed_m3", x."active_loan_distance", p."plannum_01", p."plannum_03", p."plannum_06", p."plannum_12", p."plannum_sum"
+FROM w JOIN r USING (uid) JOIN a USING (uid) JOIN s USING (uid) JOIN d USING (uid) JOIN c USING (uid) JOIN x USING (uid) JOIN p USING (uid)
+),
+wf AS (
+WITH h AS (
+    SELECT uid, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-06-01 00:00:00' AND loan_time < TIMESTAMP '2016-09-01 00:00:00'
+), u AS (SELECT uid, amount, CASE WHEN days > 0 AND days <= 3 THEN 3 WHEN days > 3 AND days <= 7 THEN 7 WHEN days > 7 AND days <= 14 THEN 14 WHEN days > 14 AND days <= 21 THEN 21 WHEN days > 21 AND days <= 28 THEN 28 WHEN days > 28 AND days <= 35 THEN 35 WHEN days > 35 AND days <= 42 THEN 42 WHEN days > 42 AND days <= 49 THEN 49 WHEN days > 49 AND days <= 56 THEN 56 WHEN days > 56 AND days <= 63 THEN 63 WHEN days > 63 AND days <= 70 THEN 70 WHEN days > 70 AND days <= 77 THEN 77 WHEN days > 77 AND days <= 84 THEN 84 END AS band FROM h WHERE plannum > 0 AND amount IS NOT NULL),
+b AS (SELECT uid, band, CAST(min(amount) AS DOUBLE) AS min, CAST(max(amount) AS DOUBLE) AS max,
+             CAST(avg(amount) AS DOUBLE) AS mean, coalesce(stddev_samp(amount), 0.0) AS std,
+             CAST(count(*) AS DOUBLE) AS count, CAST(sum(amount) AS DOUBLE) AS sum,
+             CAST(median(amount) AS DOUBLE) AS median
+      FROM u GROUP BY uid, band)
+SELECT uid,
+       coalesce(max(min) FILTER (WHERE band = 3), 0.0) AS loan_3_min,
+       coalesce(max(max) FILTER (WHERE band = 3), 0.0) AS loan_3_max,
+       coalesce(max(mean) FILTER (WHERE band = 3), 0.0) AS loan_3_mean,
+       coalesce(max(std) FILTER (WHERE band = 3), 0.0) AS loan_3_std,
+       coalesce(max(count) FILTER (WHERE band = 3), 0.0) AS loan_3_count,
+       coalesce(max(sum) FILTER (WHERE band = 3), 0.0) AS loan_3_sum,
+       coalesce(max(median) FILTER (WHERE band = 3), 0.0) AS loan_3_median,
+       coalesce(max(min) FILTER (WHERE band = 7), 0.0) AS loan_7_min,
+       coalesce(max(max) FILTER (WHERE band = 7), 0.0) AS loan_7_max,
+       coalesce(max(mean) FILTER (WHERE band = 7), 0.0) AS loan_7_mean,
+       coalesce(max(std) FILTER (WHERE band = 7), 0.0) AS loan_7_std,
+       coalesce(max(count) FILTER (WHERE band = 7), 0.0) AS loan_7_count,
+       coalesce(max(sum) FILTER (WHERE band = 7), 0.0) AS loan_7_sum,
+       coalesce(max(median) FILTER (WHERE band = 7), 0.0) AS loan_7_median,
+       coalesce(max(min) FILTER (WHERE band = 14), 0.0) AS loan_14_min,
+       coalesce(max(max) FILTER (WHERE band = 14), 0.0) AS loan_14_max,
+       coalesce(max(mean) FILTER (WHERE band = 14), 0.0) AS loan_14_mean,
+       coalesce(max(std) FILTER (WHERE band = 14), 0.0) AS loan_14_std,
+       coalesce(max(count) FILTER (WHERE band = 14), 0.0) AS loan_14_count,
+       coalesce(max(sum) FILTER (WHERE band = 14), 0.0) AS loan_14_sum,
+       coalesce(max(median) FILTER (WHERE band = 14), 0.0) AS loan_14_median,
+       coalesce(max(min) FILTER (WHERE band = 21), 0.0) AS loan_21_min,
+       coalesce(max(max) FILTER (WHERE band = 21), 0.0) AS loan_21_max,
+       coalesce(max(mean) FILTER (WHERE band = 21), 0.0) AS loan_21_mean,
+       coalesce(max(std) FILTER (WHERE band = 21), 0.0) AS loan_21_std,
+       coalesce(max(count) FILTER (WHERE band = 21), 0.0) AS loan_21_count,
+       coalesce(max(sum) FILTER (WHERE band = 21), 0.0) AS loan_21_sum,
+       coalesce(max(median) FILTER (WHERE band = 21), 0.0) AS loan_21_median,
+       coalesce(max(min) FILTER (WHERE band = 28), 0.0) AS loan_28_min,
+       coalesce(max(max) FILTER (WHERE band = 28), 0.0) AS loan_28_max,
+       coalesce(max(mean) FILTER (WHERE band = 28), 0.0) AS loan_28_mean,
+       coalesce(max(std) FILTER (WHERE band = 28), 0.0) AS loan_28_std,
+       coalesce(max(count) FILTER (WHERE band = 28), 0.0) AS loan_28_count,
+       coalesce(max(sum) FILTER (WHERE band = 28), 0.0) AS loan_28_sum,
+       coalesce(max(median) FILTER (WHERE band = 28), 0.0) AS loan_28_median,
+       coalesce(max(min) FILTER (WHERE band = 35), 0.0) AS loan_35_min,
+       coalesce(max(max) FILTER (WHERE band = 35), 0.0) AS loan_35_max,
+       coalesce(max(mean) FILTER (WHERE band = 35), 0.0) AS loan_35_mean,
+       coalesce(max(std) FILTER (WHERE band = 35), 0.0) AS loan_35_std,
+       coalesce(max(count) FILTER (WHERE band = 35), 0.0) AS loan_35_count,
+       coalesce(max(sum) FILTER (WHERE band = 35), 0.0) AS loan_35_sum,
+       coalesce(max(median) FILTER (WHERE band = 35), 0.0) AS loan_35_median,
+       coalesce(max(min) FILTER (WHERE band = 42), 0.0) AS loan_42_min,
+       coalesce(max(max) FILTER (WHERE band = 42), 0.0) AS loan_42_max,
+       coalesce(max(mean) FILTER (WHERE band = 42), 0.0) AS loan_42_mean,
+       coalesce(max(std) FILTER (WHERE band = 42), 0.0) AS loan_42_std,
+       coalesce(max(count) FILTER (WHERE band = 42), 0.0) AS loan_42_count,
+       coalesce(max(sum) FILTER (WHERE band = 42), 0.0) AS loan_42_sum,
+       coalesce(max(median) FILTER (WHERE band = 42), 0.0) AS loan_42_median,
+       coalesce(max(min) FILTER (WHERE band = 49), 0.0) AS loan_49_min,
+       coalesce(max(max) FILTER (WHERE band = 49), 0.0) AS loan_49_max,
+       coalesce(max(mean) FILTER (WHERE band = 49), 0.0) AS loan_49_mean,
+       coalesce(max(std) FILTER (WHERE band = 49), 0.0) AS loan_49_std,
+       coalesce(max(count) FILTER (WHERE band = 49), 0.0) AS loan_49_count,
+       coalesce(max(sum) FILTER (WHERE band = 49), 0.0) AS loan_49_sum,
+       coalesce(max(median) FILTER (WHERE band = 49), 0.0) AS loan_49_median,
+       coalesce(max(min) FILTER (WHERE band = 56), 0.0) AS loan_56_min,
+       coalesce(max(max) FILTER (WHERE band = 56), 0.0) AS loan_56_max,
+       coalesce(max(mean) FILTER (WHERE band = 56), 0.0) AS loan_56_mean,
+       coalesce(max(std) FILTER (WHERE band = 56), 0.0) AS loan_56_std,
+       coalesce(max(count) FILTER (WHERE band = 56), 0.0) AS loan_56_count,
+       coalesce(max(sum) FILTER (WHERE band = 56), 0.0) AS loan_56_sum,
+       coalesce(max(median) FILTER (WHERE band = 56), 0.0) AS loan_56_median,
+       coalesce(max(min) FILTER (WHERE band = 63), 0.0) AS loan_63_min,
+       coalesce(max(max) FILTER (WHERE band = 63), 0.0) AS loan_63_max,
+       coalesce(max(mean) FILTER (WHERE band = 63), 0.0) AS loan_63_mean,
+       coalesce(max(std) FILTER (WHERE band = 63), 0.0) AS loan_63_std,
+       coalesce(max(count) FILTER (WHERE band = 63), 0.0) AS loan_63_count,
+       coalesce(max(sum) FILTER (WHERE band = 63), 0.0) AS loan_63_sum,
+       coalesce(max(median) FILTER (WHERE band = 63), 0.0) AS loan_63_median,
+       coalesce(max(min) FILTER (WHERE band = 70), 0.0) AS loan_70_min,
+       coalesce(max(max) FILTER (WHERE band = 70), 0.0) AS loan_70_max,
+       coalesce(max(mean) FILTER (WHERE band = 70), 0.0) AS loan_70_mean,
+       coalesce(max(std) FILTER (WHERE band = 70), 0.0) AS loan_70_std,
+       coalesce(max(count) FILTER (WHERE band = 70), 0.0) AS loan_70_count,
+       coalesce(max(sum) FILTER (WHERE band = 70), 0.0) AS loan_70_sum,
+       coalesce(max(median) FILTER (WHERE band = 70), 0.0) AS loan_70_median,
+       coalesce(max(min) FILTER (WHERE band = 77), 0.0) AS loan_77_min,
+       coalesce(max(max) FILTER (WHERE band = 77), 0.0) AS loan_77_max,
+       coalesce(max(mean) FILTER (WHERE band = 77), 0.0) AS loan_77_mean,
+       coalesce(max(std) FILTER (WHERE band = 77), 0.0) AS loan_77_std,
+       coalesce(max(count) FILTER (WHERE band = 77), 0.0) AS loan_77_count,
+       coalesce(max(sum) FILTER (WHERE band = 77), 0.0) AS loan_77_sum,
+       coalesce(max(median) FILTER (WHERE band = 77), 0.0) AS loan_77_median,
+       coalesce(max(min) FILTER (WHERE band = 84), 0.0) AS loan_84_min,
+       coalesce(max(max) FILTER (WHERE band = 84), 0.0) AS loan_84_max,
+       coalesce(max(mean) FILTER (WHERE band = 84), 0.0) AS loan_84_mean,
+       coalesce(max(std) FILTER (WHERE band = 84), 0.0) AS loan_84_std,
+       coalesce(max(count) FILTER (WHERE band = 84), 0.0) AS loan_84_count,
+       coalesce(max(sum) FILTER (WHERE band = 84), 0.0) AS loan_84_sum,
+       coalesce(max(median) FILTER (WHERE band = 84), 0.0) AS loan_84_median
+FROM b GROUP BY uid
+),
+cf AS (
+WITH s AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 9) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-09-01 00:00:00'
+)
+SELECT uid, sum(1.0 / (1 + week)) AS interval_weight,
+       count(*) FILTER (WHERE pid = 1) / (count(*) + 1.0) AS pid_1,
+       count(*) FILTER (WHERE pid = 2) / (count(*) + 1.0) AS pid_2,
+       count(*) FILTER (WHERE pid = 3) / (count(*) + 1.0) AS pid_3,
+       count(*) FILTER (WHERE pid = 4) / (count(*) + 1.0) AS pid_4,
+       count(*) FILTER (WHERE pid = 5) / (count(*) + 1.0) AS pid_5,
+       count(*) FILTER (WHERE pid = 6) / (count(*) + 1.0) AS pid_6,
+       count(*) FILTER (WHERE pid = 7) / (count(*) + 1.0) AS pid_7,
+       count(*) FILTER (WHERE pid = 8) / (count(*) + 1.0) AS pid_8,
+       count(*) FILTER (WHERE pid = 9) / (count(*) + 1.0) AS pid_9,
+       count(*) FILTER (WHERE pid = 10) / (count(*) + 1.0) AS pid_10,
+       count(*) FILTER (WHERE param = 1) / (count(*) + 1.0) AS param_1,
+       count(*) FILTER (WHERE param = 2) / (count(*) + 1.0) AS param_2,
+       count(*) FILTER (WHERE param = 3) / (count(*) + 1.0) AS param_3,
+       count(*) FILTER (WHERE param = 4) / (count(*) + 1.0) AS param_4,
+       count(*) FILTER (WHERE param = 5) / (count(*) + 1.0) AS param_5,
+       count(*) FILTER (WHERE param = 6) / (count(*) + 1.0) AS param_6,
+       count(*) FILTER (WHERE param = 7) / (count(*) + 1.0) AS param_7,
+       count(*) FILTER (WHERE param = 8) / (count(*) + 1.0) AS param_8,
+       count(*) FILTER (WHERE param = 9) / (count(*) + 1.0) AS param_9,
+       count(*) FILTER (WHERE param = 10) / (count(*) + 1.0) AS param_10,
+       count(*) FILTER (WHERE param = 11) / (count(*) + 1.0) AS param_11,
+       count(*) FILTER (WHERE param = 12) / (count(*) + 1.0) AS param_12,
+       count(*) FILTER (WHERE param = 13) / (count(*) + 1.0) AS param_13,
+       count(*) FILTER (WHERE param = 14) / (count(*) + 1.0) AS param_14,
+       count(*) FILTER (WHERE param = 15) / (count(*) + 1.0) AS param_15,
+       count(*) FILTER (WHERE param = 16) / (count(*) + 1.0) AS param_16,
+       count(*) FILTER (WHERE param = 17) / (count(*) + 1.0) AS param_17,
+       count(*) FILTER (WHERE param = 18) / (count(*) + 1.0) AS param_18,
+       count(*) FILTER (WHERE param = 19) / (count(*) + 1.0) AS param_19,
+       count(*) FILTER (WHERE param = 20) / (count(*) + 1.0) AS param_20,
+       count(*) FILTER (WHERE param = 21) / (count(*) + 1.0) AS param_21,
+       count(*) FILTER (WHERE param = 22) / (count(*) + 1.0) AS param_22,
+       count(*) FILTER (WHERE param = 23) / (count(*) + 1.0) AS param_23,
+       count(*) FILTER (WHERE param = 24) / (count(*) + 1.0) AS param_24,
+       count(*) FILTER (WHERE param = 25) / (count(*) + 1.0) AS param_25,
+       count(*) FILTER (WHERE param = 26) / (count(*) + 1.0) AS param_26,
+       count(*) FILTER (WHERE param = 27) / (count(*) + 1.0) AS param_27,
+       count(*) FILTER (WHERE param = 28) / (count(*) + 1.0) AS param_28,
+       count(*) FILTER (WHERE param = 29) / (count(*) + 1.0) AS param_29,
+       count(*) FILTER (WHERE param = 30) / (count(*) + 1.0) AS param_30,
+       count(*) FILTER (WHERE param = 31) / (count(*) + 1.0) AS param_31,
+       count(*) FILTER (WHERE param = 32) / (count(*) + 1.0) AS param_32,
+       count(*) FILTER (WHERE param = 33) / (count(*) + 1.0) AS param_33,
+       count(*) FILTER (WHERE param = 34) / (count(*) + 1.0) AS param_34,
+       count(*) FILTER (WHERE param = 35) / (count(*) + 1.0) AS param_35,
+       count(*) FILTER (WHERE param = 36) / (count(*) + 1.0) AS param_36,
+       count(*) FILTER (WHERE param = 37) / (count(*) + 1.0) AS param_37,
+       count(*) FILTER (WHERE param = 38) / (count(*) + 1.0) AS param_38,
+       count(*) FILTER (WHERE param = 39) / (count(*) + 1.0) AS param_39,
+       count(*) FILTER (WHERE param = 40) / (count(*) + 1.0) AS param_40,
+       count(*) FILTER (WHERE param = 41) / (count(*) + 1.0) AS param_41,
+       count(*) FILTER (WHERE param = 42) / (count(*) + 1.0) AS param_42,
+       count(*) FILTER (WHERE param = 43) / (count(*) + 1.0) AS param_43,
+       count(*) FILTER (WHERE param = 44) / (count(*) + 1.0) AS param_44,
+       count(*) FILTER (WHERE param = 45) / (count(*) + 1.0) AS param_45,
+       count(*) FILTER (WHERE param = 46) / (count(*) + 1.0) AS param_46,
+       count(*) FILTER (WHERE param = 47) / (count(*) + 1.0) AS param_47,
+       count(*) FILTER (WHERE param = 48) / (count(*) + 1.0) AS param_48
+FROM h GROUP BY uid
+),
+d AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 9) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-09-01 00:00:00'
+)
+SELECT uid,
+       CAST(count(*) FILTER (WHERE daypart = 1) AS BIGINT) AS click_hour_01,
+       CAST(count(*) FILTER (WHERE daypart = 2) AS BIGINT) AS click_hour_02,
+       CAST(count(*) FILTER (WHERE daypart = 3) AS BIGINT) AS click_hour_03,
+       CAST(count(*) FILTER (WHERE daypart = 4) AS BIGINT) AS click_hour_04,
+       CAST(count(*) FILTER (WHERE daypart = 5) AS BIGINT) AS click_hour_05,
+       CAST(count(*) FILTER (WHERE daypart = 6) AS BIGINT) AS click_hour_06,
+       count(*) FILTER (WHERE daypart = 1) / count(*) AS per_hour_click01,
+       count(*) FILTER (WHERE daypart = 2) / count(*) AS per_hour_click02,
+       count(*) FILTER (WHERE daypart = 3) / count(*) AS per_hour_click03,
+       count(*) FILTER (WHERE daypart = 4) / count(*) AS per_hour_click04,
+       count(*) FILTER (WHERE daypart = 5) / count(*) AS per_hour_click05,
+       count(*) FILTER (WHERE daypart = 6) / count(*) AS per_hour_click06
+FROM h GROUP BY uid
+),
+m AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 9) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-09-01 00:00:00'
+),
+m AS (SELECT uid, slot, count(*) AS n FROM h GROUP BY uid, slot)
+SELECT uid, CAST(max(n) AS BIGINT) AS click_month_max, CAST(min(n) AS BIGINT) AS click_month_min,
+       CAST(avg(n) AS DOUBLE) AS click_month_mean, CAST(median(n) AS DOUBLE) AS click_month_median,
+       coalesce(stddev_samp(n), 0.0) AS click_month_std, CAST(count(*) AS BIGINT) AS click_month_count,
+       CAST(sum(n) AS BIGINT) AS click_month_sum
+FROM m GROUP BY uid
+),
+c AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-09-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 9) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-06-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-09-01 00:00:00'
+),
+g AS (SELECT uid, min(week) AS wmin, max(week) AS wmax, count(DISTINCT week) AS n FROM h GROUP BY uid),
+c AS (SELECT uid, wmin, CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS gap FROM g)
+SELECT uid, CAST(wmin AS INTEGER) AS last_click_interval, 13 AS per_click_interval,
+       gap AS per_interval, gap - wmin AS exceed_interval
+FROM c
+)
+SELECT s.uid, s."interval_weight", s."pid_1", s."pid_2", s."pid_3", s."pid_4", s."pid_5", s."pid_6", s."pid_7", s."pid_8", s."pid_9", s."pid_10", s."param_1", s."param_2", s."param_3", s."param_4", s."param_5", s."param_6", s."param_7", s."param_8", s."param_9", s."param_10", s."param_11", s."param_12", s."param_13", s."param_14", s."param_15", s."param_16", s."param_17", s."param_18", s."param_19", s."param_20", s."param_21", s."param_22", s."param_23", s."param_24", s."param_25", s."param_26", s."param_27", s."param_28", s."param_29", s."param_30", s."param_31", s."param_32", s."param_33", s."param_34", s."param_35", s."param_36", s."param_37", s."param_38", s."param_39", s."param_40", s."param_41", s."param_42", s."param_43", s."param_44", s."param_45", s."param_46", s."param_47", s."param_48", d."click_hour_01", d."click_hour_02", d."click_hour_03", d."click_hour_04", d."click_hour_05", d."click_hour_06", d."per_hour_click01", d."per_hour_click02", d."per_hour_click03", d."per_hour_click04", d."per_hour_click05", d."per_hour_click06", m."click_month_max", m."click_month_min", m."click_month_mean", m."click_month_median", m."click_month_std", m."click_month_count", m."click_month_sum", c."last_click_interval", c."per_click_interval", c."per_interval", c."exceed_interval"
+FROM s JOIN d USING (uid) JOIN m USING (uid) JOIN c USING (uid)
+),
+of AS (
+WITH w AS (
+WITH h AS (
+    SELECT uid, buy_time, qty,
+           coalesce(CASE WHEN price IS NULL OR isnan(price) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, price) - 1, 0) AS BIGINT) END, 0) AS p,
+           coalesce(CASE WHEN discount IS NULL OR isnan(discount) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, discount) - 1, 0) AS BIGINT) END, 0) AS d,
+           CAST(floor(((DATE '2016-09-01' - buy_time) + 3) / 7.0) AS INTEGER) AS week,
+           (year(buy_time) * 12 + month(buy_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_order
+    WHERE uid IS NOT NULL AND buy_time >= DATE '2016-06-01' AND buy_time < DATE '2016-09-01'
+), o AS (SELECT *, greatest(p * qty - d, 0) AS pay, 1.0 / (1 + week) AS weight FROM h)
+SELECT uid, sum(weight) AS buy_weight, sum(weight * pay) AS real_buy_weight,
+       CAST(sum(pay) AS BIGINT) AS real_pay,
+       coalesce(CAST(sum(d) AS DOUBLE) / nullif(CAST(sum(d) + sum(pay) AS DOUBLE), 0), 0.0) AS discount_ratio
+FROM o GROUP BY uid
+),
+m AS (
+WITH h AS (
+    SELECT uid, buy_time, qty,
+           coalesce(CASE WHEN price IS NULL OR isnan(price) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, price) - 1, 0) AS BIGINT) END, 0) AS p,
+           coalesce(CASE WHEN discount IS NULL OR isnan(discount) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, discount) - 1, 0) AS BIGINT) END, 0) AS d,
+           CAST(floor(((DATE '2016-09-01' - buy_time) + 3) / 7.0) AS INTEGER) AS week,
+           (year(buy_time) * 12 + month(buy_time)) - (2016 * 12 + 9) + 4 AS slot
+    FROM t_order
+    WHERE uid IS NOT NULL AND buy_time >= DATE '2016-06-01' AND buy_time < DATE '2016-09-01'
+), o AS (SELECT *, greatest(p * qty - d, 0) AS pay, 1.0 / (1 + week) AS weight FROM h),
+m AS (SELECT uid, slot, sum(pay) AS total FROM o GROUP BY uid, slot)
+SELECT uid, CAST(min(total) AS BIGINT) AS real_pay_min, CAST(max(total) AS BIGINT) AS real_pay_max,
+       CAST(avg(total) AS DOUBLE) AS real_pay_mean, coalesce(stddev_samp(total), 0.0) AS real_pay_std,
+       CAST(median(total) AS DOUBLE) AS real_pay_median, CAST(count(*) AS BIGINT) AS real_pay_count
+FROM m GROUP BY uid
+)
+SELECT w.uid, w."buy_weight", w."real_buy_weight", w."real_pay", w."discount_ratio", m."real_pay_min", m."real_pay_max", m."real_pay_mean", m."real_pay_std", m."real_pay_median", m."real_pay_count"
+FROM w JOIN m USING (uid)
+)
+SELECT uf.*, lf.* EXCLUDE (uid), wf.* EXCLUDE (uid), cf.* EXCLUDE (uid), of.* EXCLUDE (uid)
+FROM uf LEFT JOIN lf USING (uid) LEFT JOIN wf USING (uid) LEFT JOIN cf USING (uid) LEFT JOIN of USING (uid)
+) f
+UNION ALL
+SELECT DATE '2016-10-01' AS cutoff, f.* FROM (
+WITH uf AS (
+SELECT uid, age,
+       CASE WHEN "limit" IS NULL OR isnan("limit") THEN NULL
+            ELSE TRY_CAST(round_even(pow(5.0, "limit") - 1, 0) AS BIGINT) END AS "limit",
+       CAST(DATE '2016-10-01' - active_date AS INTEGER) AS day,
+       CAST(floor(((DATE '2016-10-01' - active_date) + 3) / 7.0) AS INTEGER) AS week,
+       CASE WHEN sex = 1 THEN 1 ELSE 0 END AS sex_1, CASE WHEN sex = 2 THEN 1 ELSE 0 END AS sex_2
+FROM t_user
+),
+lf AS (
+WITH w AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-10-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid, CAST(sum(amount) AS BIGINT) AS loan_amount, CAST(sum(plannum) AS BIGINT) AS plannum,
+       sum(weight) AS distanceTimeWeight, sum(weight * amount) AS loan_weight
+FROM u GROUP BY uid
+),
+r AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-10-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid, sum(CASE WHEN plannum >= 4 - slot THEN CAST(amount AS DOUBLE) / plannum ELSE 0.0 END) AS repay
+FROM u GROUP BY uid
+),
+a AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-10-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, count(DISTINCT slot) AS act, max(CASE WHEN slot = 1 THEN 1 ELSE 0 END) AS a1,
+             max(CASE WHEN slot = 2 THEN 1 ELSE 0 END) AS a2, max(CASE WHEN slot = 3 THEN 1 ELSE 0 END) AS a3,
+             sum(plannum) AS pl, sum(amount) AS amt
+      FROM u GROUP BY uid)
+SELECT uid, CAST(act AS INTEGER) AS active_months,
+       CAST(a1 = a2 AS INTEGER) AS loan_continue_m1m2, CAST(a1 = a3 AS INTEGER) AS loan_continue_m1m3,
+       CAST(a2 = a3 AS INTEGER) AS loan_continue_m2m3, CAST(a1 + a2 + a3 = 3 AS INTEGER) AS loan_continue_all,
+       CAST(pl AS DOUBLE) / act AS per_month_plannum, CAST(amt AS DOUBLE) / act AS per_month_amount
+FROM g
+),
+s AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-10-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+m AS (SELECT uid, slot, sum(amount) AS total FROM u GROUP BY uid, slot)
+SELECT uid, CAST(min(total) AS BIGINT) AS month_min, CAST(avg(total) AS DOUBLE) AS month_mean,
+       CAST(max(total) AS BIGINT) AS month_max, coalesce(stddev_samp(total), 0.0) AS month_std,
+       CAST(median(total) AS DOUBLE) AS month_median
+FROM m GROUP BY uid
+),
+d AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-10-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid,
+       count(*) FILTER (WHERE daypart = 1) / count(*) AS loan_hour_01,
+       count(*) FILTER (WHERE daypart = 2) / count(*) AS loan_hour_02,
+       count(*) FILTER (WHERE daypart = 3) / count(*) AS loan_hour_03,
+       count(*) FILTER (WHERE daypart = 4) / count(*) AS loan_hour_04,
+       count(*) FILTER (WHERE daypart = 5) / count(*) AS loan_hour_05,
+       count(*) FILTER (WHERE daypart = 6) / count(*) AS loan_hour_06
+FROM u GROUP BY uid
+),
+c AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-10-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, min(week) AS wmin, max(week) AS wmax, count(*) AS n FROM u GROUP BY uid)
+SELECT uid, CAST(wmin AS INTEGER) AS diff_week,
+       CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS per_loan_time_interval,
+       wmin - CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS exceed_per_interval
+FROM g
+),
+x AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-10-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, max(amount) AS amax, max(week) AS wmax,
+             coalesce(sum(amount) FILTER (WHERE slot = 1), 0) AS t1,
+             coalesce(sum(amount) FILTER (WHERE slot = 2), 0) AS t2,
+             coalesce(sum(amount) FILTER (WHERE slot = 3), 0) AS t3
+      FROM u GROUP BY uid),
+usr AS (SELECT uid, active_date,
+               CASE WHEN "limit" IS NULL OR isnan("limit") THEN NULL
+                    ELSE TRY_CAST(round_even(pow(5.0, "limit") - 1, 0) AS BIGINT) END AS lim
+        FROM t_user)
+SELECT g.uid, CAST(CASE WHEN usr.lim IS NULL THEN g.amax ELSE greatest(usr.lim, g.amax) END AS BIGINT) AS new_limit,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t1 - usr.lim END AS BIGINT) AS loan_exceed_m1,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t2 - usr.lim END AS BIGINT) AS loan_exceed_m2,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t3 - usr.lim END AS BIGINT) AS loan_exceed_m3,
+       CAST(coalesce(CAST(floor(((DATE '2016-10-01' - usr.active_date) + 3) / 7.0) AS INTEGER) - g.wmax, 0) AS INTEGER)
+           AS active_loan_distance
+FROM g LEFT JOIN usr ON g.uid = usr.uid
+),
+p AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-10-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid,
+       count(*) FILTER (WHERE plannum = 1) / count(*) AS plannum_01,
+       count(*) FILTER (WHERE plannum = 3) / count(*) AS plannum_03,
+       count(*) FILTER (WHERE plannum = 6) / count(*) AS plannum_06,
+       count(*) FILTER (WHERE plannum = 12) / count(*) AS plannum_12,
+       CAST(count(*) AS BIGINT) AS plannum_sum
+FROM u GROUP BY uid
+)
+SELECT w.uid, w."loan_amount", w."plannum", w."distanceTimeWeight", w."loan_weight", r."repay", a."active_months", a."loan_continue_m1m2", a."loan_continue_m1m3", a."loan_continue_m2m3", a."loan_continue_all", a."per_month_plannum", a."per_month_amount", s."month_min", s."month_mean", s."month_max", s."month_std", s."month_median", d."loan_hour_01", d."loan_hour_02", d."loan_hour_03", d."loan_hour_04", d."loan_hour_05", d."loan_hour_06", c."diff_week", c."per_loan_time_interval", c."exceed_per_interval", x."new_limit", x."loan_exceed_m1", x."loan_exceed_m2", x."loan_exceed_m3", x."active_loan_distance", p."plannum_01", p."plannum_03", p."plannum_06", p."plannum_12", p."plannum_sum"
+FROM w JOIN r USING (uid) JOIN a USING (uid) JOIN s USING (uid) JOIN d USING (uid) JOIN c USING (uid) JOIN x USING (uid) JOIN p USING (uid)
+),
+wf AS (
+WITH h AS (
+    SELECT uid, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-07-01 00:00:00' AND loan_time < TIMESTAMP '2016-10-01 00:00:00'
+), u AS (SELECT uid, amount, CASE WHEN days > 0 AND days <= 3 THEN 3 WHEN days > 3 AND days <= 7 THEN 7 WHEN days > 7 AND days <= 14 THEN 14 WHEN days > 14 AND days <= 21 THEN 21 WHEN days > 21 AND days <= 28 THEN 28 WHEN days > 28 AND days <= 35 THEN 35 WHEN days > 35 AND days <= 42 THEN 42 WHEN days > 42 AND days <= 49 THEN 49 WHEN days > 49 AND days <= 56 THEN 56 WHEN days > 56 AND days <= 63 THEN 63 WHEN days > 63 AND days <= 70 THEN 70 WHEN days > 70 AND days <= 77 THEN 77 WHEN days > 77 AND days <= 84 THEN 84 END AS band FROM h WHERE plannum > 0 AND amount IS NOT NULL),
+b AS (SELECT uid, band, CAST(min(amount) AS DOUBLE) AS min, CAST(max(amount) AS DOUBLE) AS max,
+             CAST(avg(amount) AS DOUBLE) AS mean, coalesce(stddev_samp(amount), 0.0) AS std,
+             CAST(count(*) AS DOUBLE) AS count, CAST(sum(amount) AS DOUBLE) AS sum,
+             CAST(median(amount) AS DOUBLE) AS median
+      FROM u GROUP BY uid, band)
+SELECT uid,
+       coalesce(max(min) FILTER (WHERE band = 3), 0.0) AS loan_3_min,
+       coalesce(max(max) FILTER (WHERE band = 3), 0.0) AS loan_3_max,
+       coalesce(max(mean) FILTER (WHERE band = 3), 0.0) AS loan_3_mean,
+       coalesce(max(std) FILTER (WHERE band = 3), 0.0) AS loan_3_std,
+       coalesce(max(count) FILTER (WHERE band = 3), 0.0) AS loan_3_count,
+       coalesce(max(sum) FILTER (WHERE band = 3), 0.0) AS loan_3_sum,
+       coalesce(max(median) FILTER (WHERE band = 3), 0.0) AS loan_3_median,
+       coalesce(max(min) FILTER (WHERE band = 7), 0.0) AS loan_7_min,
+       coalesce(max(max) FILTER (WHERE band = 7), 0.0) AS loan_7_max,
+       coalesce(max(mean) FILTER (WHERE band = 7), 0.0) AS loan_7_mean,
+       coalesce(max(std) FILTER (WHERE band = 7), 0.0) AS loan_7_std,
+       coalesce(max(count) FILTER (WHERE band = 7), 0.0) AS loan_7_count,
+       coalesce(max(sum) FILTER (WHERE band = 7), 0.0) AS loan_7_sum,
+       coalesce(max(median) FILTER (WHERE band = 7), 0.0) AS loan_7_median,
+       coalesce(max(min) FILTER (WHERE band = 14), 0.0) AS loan_14_min,
+       coalesce(max(max) FILTER (WHERE band = 14), 0.0) AS loan_14_max,
+       coalesce(max(mean) FILTER (WHERE band = 14), 0.0) AS loan_14_mean,
+       coalesce(max(std) FILTER (WHERE band = 14), 0.0) AS loan_14_std,
+       coalesce(max(count) FILTER (WHERE band = 14), 0.0) AS loan_14_count,
+       coalesce(max(sum) FILTER (WHERE band = 14), 0.0) AS loan_14_sum,
+       coalesce(max(median) FILTER (WHERE band = 14), 0.0) AS loan_14_median,
+       coalesce(max(min) FILTER (WHERE band = 21), 0.0) AS loan_21_min,
+       coalesce(max(max) FILTER (WHERE band = 21), 0.0) AS loan_21_max,
+       coalesce(max(mean) FILTER (WHERE band = 21), 0.0) AS loan_21_mean,
+       coalesce(max(std) FILTER (WHERE band = 21), 0.0) AS loan_21_std,
+       coalesce(max(count) FILTER (WHERE band = 21), 0.0) AS loan_21_count,
+       coalesce(max(sum) FILTER (WHERE band = 21), 0.0) AS loan_21_sum,
+       coalesce(max(median) FILTER (WHERE band = 21), 0.0) AS loan_21_median,
+       coalesce(max(min) FILTER (WHERE band = 28), 0.0) AS loan_28_min,
+       coalesce(max(max) FILTER (WHERE band = 28), 0.0) AS loan_28_max,
+       coalesce(max(mean) FILTER (WHERE band = 28), 0.0) AS loan_28_mean,
+       coalesce(max(std) FILTER (WHERE band = 28), 0.0) AS loan_28_std,
+       coalesce(max(count) FILTER (WHERE band = 28), 0.0) AS loan_28_count,
+       coalesce(max(sum) FILTER (WHERE band = 28), 0.0) AS loan_28_sum,
+       coalesce(max(median) FILTER (WHERE band = 28), 0.0) AS loan_28_median,
+       coalesce(max(min) FILTER (WHERE band = 35), 0.0) AS loan_35_min,
+       coalesce(max(max) FILTER (WHERE band = 35), 0.0) AS loan_35_max,
+       coalesce(max(mean) FILTER (WHERE band = 35), 0.0) AS loan_35_mean,
+       coalesce(max(std) FILTER (WHERE band = 35), 0.0) AS loan_35_std,
+       coalesce(max(count) FILTER (WHERE band = 35), 0.0) AS loan_35_count,
+       coalesce(max(sum) FILTER (WHERE band = 35), 0.0) AS loan_35_sum,
+       coalesce(max(median) FILTER (WHERE band = 35), 0.0) AS loan_35_median,
+       coalesce(max(min) FILTER (WHERE band = 42), 0.0) AS loan_42_min,
+       coalesce(max(max) FILTER (WHERE band = 42), 0.0) AS loan_42_max,
+       coalesce(max(mean) FILTER (WHERE band = 42), 0.0) AS loan_42_mean,
+       coalesce(max(std) FILTER (WHERE band = 42), 0.0) AS loan_42_std,
+       coalesce(max(count) FILTER (WHERE band = 42), 0.0) AS loan_42_count,
+       coalesce(max(sum) FILTER (WHERE band = 42), 0.0) AS loan_42_sum,
+       coalesce(max(median) FILTER (WHERE band = 42), 0.0) AS loan_42_median,
+       coalesce(max(min) FILTER (WHERE band = 49), 0.0) AS loan_49_min,
+       coalesce(max(max) FILTER (WHERE band = 49), 0.0) AS loan_49_max,
+       coalesce(max(mean) FILTER (WHERE band = 49), 0.0) AS loan_49_mean,
+       coalesce(max(std) FILTER (WHERE band = 49), 0.0) AS loan_49_std,
+       coalesce(max(count) FILTER (WHERE band = 49), 0.0) AS loan_49_count,
+       coalesce(max(sum) FILTER (WHERE band = 49), 0.0) AS loan_49_sum,
+       coalesce(max(median) FILTER (WHERE band = 49), 0.0) AS loan_49_median,
+       coalesce(max(min) FILTER (WHERE band = 56), 0.0) AS loan_56_min,
+       coalesce(max(max) FILTER (WHERE band = 56), 0.0) AS loan_56_max,
+       coalesce(max(mean) FILTER (WHERE band = 56), 0.0) AS loan_56_mean,
+       coalesce(max(std) FILTER (WHERE band = 56), 0.0) AS loan_56_std,
+       coalesce(max(count) FILTER (WHERE band = 56), 0.0) AS loan_56_count,
+       coalesce(max(sum) FILTER (WHERE band = 56), 0.0) AS loan_56_sum,
+       coalesce(max(median) FILTER (WHERE band = 56), 0.0) AS loan_56_median,
+       coalesce(max(min) FILTER (WHERE band = 63), 0.0) AS loan_63_min,
+       coalesce(max(max) FILTER (WHERE band = 63), 0.0) AS loan_63_max,
+       coalesce(max(mean) FILTER (WHERE band = 63), 0.0) AS loan_63_mean,
+       coalesce(max(std) FILTER (WHERE band = 63), 0.0) AS loan_63_std,
+       coalesce(max(count) FILTER (WHERE band = 63), 0.0) AS loan_63_count,
+       coalesce(max(sum) FILTER (WHERE band = 63), 0.0) AS loan_63_sum,
+       coalesce(max(median) FILTER (WHERE band = 63), 0.0) AS loan_63_median,
+       coalesce(max(min) FILTER (WHERE band = 70), 0.0) AS loan_70_min,
+       coalesce(max(max) FILTER (WHERE band = 70), 0.0) AS loan_70_max,
+       coalesce(max(mean) FILTER (WHERE band = 70), 0.0) AS loan_70_mean,
+       coalesce(max(std) FILTER (WHERE band = 70), 0.0) AS loan_70_std,
+       coalesce(max(count) FILTER (WHERE band = 70), 0.0) AS loan_70_count,
+       coalesce(max(sum) FILTER (WHERE band = 70), 0.0) AS loan_70_sum,
+       coalesce(max(median) FILTER (WHERE band = 70), 0.0) AS loan_70_median,
+       coalesce(max(min) FILTER (WHERE band = 77), 0.0) AS loan_77_min,
+       coalesce(max(max) FILTER (WHERE band = 77), 0.0) AS loan_77_max,
+       coalesce(max(mean) FILTER (WHERE band = 77), 0.0) AS loan_77_mean,
+       coalesce(max(std) FILTER (WHERE band = 77), 0.0) AS loan_77_std,
+       coalesce(max(count) FILTER (WHERE band = 77), 0.0) AS loan_77_count,
+       coalesce(max(sum) FILTER (WHERE band = 77), 0.0) AS loan_77_sum,
+       coalesce(max(median) FILTER (WHERE band = 77), 0.0) AS loan_77_median,
+       coalesce(max(min) FILTER (WHERE band = 84), 0.0) AS loan_84_min,
+       coalesce(max(max) FILTER (WHERE band = 84), 0.0) AS loan_84_max,
+       coalesce(max(mean) FILTER (WHERE band = 84), 0.0) AS loan_84_mean,
+       coalesce(max(std) FILTER (WHERE band = 84), 0.0) AS loan_84_std,
+       coalesce(max(count) FILTER (WHERE band = 84), 0.0) AS loan_84_count,
+       coalesce(max(sum) FILTER (WHERE band = 84), 0.0) AS loan_84_sum,
+       coalesce(max(median) FILTER (WHERE band = 84), 0.0) AS loan_84_median
+FROM b GROUP BY uid
+),
+cf AS (
+WITH s AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 10) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-10-01 00:00:00'
+)
+SELECT uid, sum(1.0 / (1 + week)) AS interval_weight,
+       count(*) FILTER (WHERE pid = 1) / (count(*) + 1.0) AS pid_1,
+       count(*) FILTER (WHERE pid = 2) / (count(*) + 1.0) AS pid_2,
+       count(*) FILTER (WHERE pid = 3) / (count(*) + 1.0) AS pid_3,
+       count(*) FILTER (WHERE pid = 4) / (count(*) + 1.0) AS pid_4,
+       count(*) FILTER (WHERE pid = 5) / (count(*) + 1.0) AS pid_5,
+       count(*) FILTER (WHERE pid = 6) / (count(*) + 1.0) AS pid_6,
+       count(*) FILTER (WHERE pid = 7) / (count(*) + 1.0) AS pid_7,
+       count(*) FILTER (WHERE pid = 8) / (count(*) + 1.0) AS pid_8,
+       count(*) FILTER (WHERE pid = 9) / (count(*) + 1.0) AS pid_9,
+       count(*) FILTER (WHERE pid = 10) / (count(*) + 1.0) AS pid_10,
+       count(*) FILTER (WHERE param = 1) / (count(*) + 1.0) AS param_1,
+       count(*) FILTER (WHERE param = 2) / (count(*) + 1.0) AS param_2,
+       count(*) FILTER (WHERE param = 3) / (count(*) + 1.0) AS param_3,
+       count(*) FILTER (WHERE param = 4) / (count(*) + 1.0) AS param_4,
+       count(*) FILTER (WHERE param = 5) / (count(*) + 1.0) AS param_5,
+       count(*) FILTER (WHERE param = 6) / (count(*) + 1.0) AS param_6,
+       count(*) FILTER (WHERE param = 7) / (count(*) + 1.0) AS param_7,
+       count(*) FILTER (WHERE param = 8) / (count(*) + 1.0) AS param_8,
+       count(*) FILTER (WHERE param = 9) / (count(*) + 1.0) AS param_9,
+       count(*) FILTER (WHERE param = 10) / (count(*) + 1.0) AS param_10,
+       count(*) FILTER (WHERE param = 11) / (count(*) + 1.0) AS param_11,
+       count(*) FILTER (WHERE param = 12) / (count(*) + 1.0) AS param_12,
+       count(*) FILTER (WHERE param = 13) / (count(*) + 1.0) AS param_13,
+       count(*) FILTER (WHERE param = 14) / (count(*) + 1.0) AS param_14,
+       count(*) FILTER (WHERE param = 15) / (count(*) + 1.0) AS param_15,
+       count(*) FILTER (WHERE param = 16) / (count(*) + 1.0) AS param_16,
+       count(*) FILTER (WHERE param = 17) / (count(*) + 1.0) AS param_17,
+       count(*) FILTER (WHERE param = 18) / (count(*) + 1.0) AS param_18,
+       count(*) FILTER (WHERE param = 19) / (count(*) + 1.0) AS param_19,
+       count(*) FILTER (WHERE param = 20) / (count(*) + 1.0) AS param_20,
+       count(*) FILTER (WHERE param = 21) / (count(*) + 1.0) AS param_21,
+       count(*) FILTER (WHERE param = 22) / (count(*) + 1.0) AS param_22,
+       count(*) FILTER (WHERE param = 23) / (count(*) + 1.0) AS param_23,
+       count(*) FILTER (WHERE param = 24) / (count(*) + 1.0) AS param_24,
+       count(*) FILTER (WHERE param = 25) / (count(*) + 1.0) AS param_25,
+       count(*) FILTER (WHERE param = 26) / (count(*) + 1.0) AS param_26,
+       count(*) FILTER (WHERE param = 27) / (count(*) + 1.0) AS param_27,
+       count(*) FILTER (WHERE param = 28) / (count(*) + 1.0) AS param_28,
+       count(*) FILTER (WHERE param = 29) / (count(*) + 1.0) AS param_29,
+       count(*) FILTER (WHERE param = 30) / (count(*) + 1.0) AS param_30,
+       count(*) FILTER (WHERE param = 31) / (count(*) + 1.0) AS param_31,
+       count(*) FILTER (WHERE param = 32) / (count(*) + 1.0) AS param_32,
+       count(*) FILTER (WHERE param = 33) / (count(*) + 1.0) AS param_33,
+       count(*) FILTER (WHERE param = 34) / (count(*) + 1.0) AS param_34,
+       count(*) FILTER (WHERE param = 35) / (count(*) + 1.0) AS param_35,
+       count(*) FILTER (WHERE param = 36) / (count(*) + 1.0) AS param_36,
+       count(*) FILTER (WHERE param = 37) / (count(*) + 1.0) AS param_37,
+       count(*) FILTER (WHERE param = 38) / (count(*) + 1.0) AS param_38,
+       count(*) FILTER (WHERE param = 39) / (count(*) + 1.0) AS param_39,
+       count(*) FILTER (WHERE param = 40) / (count(*) + 1.0) AS param_40,
+       count(*) FILTER (WHERE param = 41) / (count(*) + 1.0) AS param_41,
+       count(*) FILTER (WHERE param = 42) / (count(*) + 1.0) AS param_42,
+       count(*) FILTER (WHERE param = 43) / (count(*) + 1.0) AS param_43,
+       count(*) FILTER (WHERE param = 44) / (count(*) + 1.0) AS param_44,
+       count(*) FILTER (WHERE param = 45) / (count(*) + 1.0) AS param_45,
+       count(*) FILTER (WHERE param = 46) / (count(*) + 1.0) AS param_46,
+       count(*) FILTER (WHERE param = 47) / (count(*) + 1.0) AS param_47,
+       count(*) FILTER (WHERE param = 48) / (count(*) + 1.0) AS param_48
+FROM h GROUP BY uid
+),
+d AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 10) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-10-01 00:00:00'
+)
+SELECT uid,
+       CAST(count(*) FILTER (WHERE daypart = 1) AS BIGINT) AS click_hour_01,
+       CAST(count(*) FILTER (WHERE daypart = 2) AS BIGINT) AS click_hour_02,
+       CAST(count(*) FILTER (WHERE daypart = 3) AS BIGINT) AS click_hour_03,
+       CAST(count(*) FILTER (WHERE daypart = 4) AS BIGINT) AS click_hour_04,
+       CAST(count(*) FILTER (WHERE daypart = 5) AS BIGINT) AS click_hour_05,
+       CAST(count(*) FILTER (WHERE daypart = 6) AS BIGINT) AS click_hour_06,
+       count(*) FILTER (WHERE daypart = 1) / count(*) AS per_hour_click01,
+       count(*) FILTER (WHERE daypart = 2) / count(*) AS per_hour_click02,
+       count(*) FILTER (WHERE daypart = 3) / count(*) AS per_hour_click03,
+       count(*) FILTER (WHERE daypart = 4) / count(*) AS per_hour_click04,
+       count(*) FILTER (WHERE daypart = 5) / count(*) AS per_hour_click05,
+       count(*) FILTER (WHERE daypart = 6) / count(*) AS per_hour_click06
+FROM h GROUP BY uid
+),
+m AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 10) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-10-01 00:00:00'
+),
+m AS (SELECT uid, slot, count(*) AS n FROM h GROUP BY uid, slot)
+SELECT uid, CAST(max(n) AS BIGINT) AS click_month_max, CAST(min(n) AS BIGINT) AS click_month_min,
+       CAST(avg(n) AS DOUBLE) AS click_month_mean, CAST(median(n) AS DOUBLE) AS click_month_median,
+       coalesce(stddev_samp(n), 0.0) AS click_month_std, CAST(count(*) AS BIGINT) AS click_month_count,
+       CAST(sum(n) AS BIGINT) AS click_month_sum
+FROM m GROUP BY uid
+),
+c AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-10-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 10) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-07-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-10-01 00:00:00'
+),
+g AS (SELECT uid, min(week) AS wmin, max(week) AS wmax, count(DISTINCT week) AS n FROM h GROUP BY uid),
+c AS (SELECT uid, wmin, CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS gap FROM g)
+SELECT uid, CAST(wmin AS INTEGER) AS last_click_interval, 13 AS per_click_interval,
+       gap AS per_interval, gap - wmin AS exceed_interval
+FROM c
+)
+SELECT s.uid, s."interval_weight", s."pid_1", s."pid_2", s."pid_3", s."pid_4", s."pid_5", s."pid_6", s."pid_7", s."pid_8", s."pid_9", s."pid_10", s."param_1", s."param_2", s."param_3", s."param_4", s."param_5", s."param_6", s."param_7", s."param_8", s."param_9", s."param_10", s."param_11", s."param_12", s."param_13", s."param_14", s."param_15", s."param_16", s."param_17", s."param_18", s."param_19", s."param_20", s."param_21", s."param_22", s."param_23", s."param_24", s."param_25", s."param_26", s."param_27", s."param_28", s."param_29", s."param_30", s."param_31", s."param_32", s."param_33", s."param_34", s."param_35", s."param_36", s."param_37", s."param_38", s."param_39", s."param_40", s."param_41", s."param_42", s."param_43", s."param_44", s."param_45", s."param_46", s."param_47", s."param_48", d."click_hour_01", d."click_hour_02", d."click_hour_03", d."click_hour_04", d."click_hour_05", d."click_hour_06", d."per_hour_click01", d."per_hour_click02", d."per_hour_click03", d."per_hour_click04", d."per_hour_click05", d."per_hour_click06", m."click_month_max", m."click_month_min", m."click_month_mean", m."click_month_median", m."click_month_std", m."click_month_count", m."click_month_sum", c."last_click_interval", c."per_click_interval", c."per_interval", c."exceed_interval"
+FROM s JOIN d USING (uid) JOIN m USING (uid) JOIN c USING (uid)
+),
+of AS (
+WITH w AS (
+WITH h AS (
+    SELECT uid, buy_time, qty,
+           coalesce(CASE WHEN price IS NULL OR isnan(price) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, price) - 1, 0) AS BIGINT) END, 0) AS p,
+           coalesce(CASE WHEN discount IS NULL OR isnan(discount) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, discount) - 1, 0) AS BIGINT) END, 0) AS d,
+           CAST(floor(((DATE '2016-10-01' - buy_time) + 3) / 7.0) AS INTEGER) AS week,
+           (year(buy_time) * 12 + month(buy_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_order
+    WHERE uid IS NOT NULL AND buy_time >= DATE '2016-07-01' AND buy_time < DATE '2016-10-01'
+), o AS (SELECT *, greatest(p * qty - d, 0) AS pay, 1.0 / (1 + week) AS weight FROM h)
+SELECT uid, sum(weight) AS buy_weight, sum(weight * pay) AS real_buy_weight,
+       CAST(sum(pay) AS BIGINT) AS real_pay,
+       coalesce(CAST(sum(d) AS DOUBLE) / nullif(CAST(sum(d) + sum(pay) AS DOUBLE), 0), 0.0) AS discount_ratio
+FROM o GROUP BY uid
+),
+m AS (
+WITH h AS (
+    SELECT uid, buy_time, qty,
+           coalesce(CASE WHEN price IS NULL OR isnan(price) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, price) - 1, 0) AS BIGINT) END, 0) AS p,
+           coalesce(CASE WHEN discount IS NULL OR isnan(discount) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, discount) - 1, 0) AS BIGINT) END, 0) AS d,
+           CAST(floor(((DATE '2016-10-01' - buy_time) + 3) / 7.0) AS INTEGER) AS week,
+           (year(buy_time) * 12 + month(buy_time)) - (2016 * 12 + 10) + 4 AS slot
+    FROM t_order
+    WHERE uid IS NOT NULL AND buy_time >= DATE '2016-07-01' AND buy_time < DATE '2016-10-01'
+), o AS (SELECT *, greatest(p * qty - d, 0) AS pay, 1.0 / (1 + week) AS weight FROM h),
+m AS (SELECT uid, slot, sum(pay) AS total FROM o GROUP BY uid, slot)
+SELECT uid, CAST(min(total) AS BIGINT) AS real_pay_min, CAST(max(total) AS BIGINT) AS real_pay_max,
+       CAST(avg(total) AS DOUBLE) AS real_pay_mean, coalesce(stddev_samp(total), 0.0) AS real_pay_std,
+       CAST(median(total) AS DOUBLE) AS real_pay_median, CAST(count(*) AS BIGINT) AS real_pay_count
+FROM m GROUP BY uid
+)
+SELECT w.uid, w."buy_weight", w."real_buy_weight", w."real_pay", w."discount_ratio", m."real_pay_min", m."real_pay_max", m."real_pay_mean", m."real_pay_std", m."real_pay_median", m."real_pay_count"
+FROM w JOIN m USING (uid)
+)
+SELECT uf.*, lf.* EXCLUDE (uid), wf.* EXCLUDE (uid), cf.* EXCLUDE (uid), of.* EXCLUDE (uid)
+FROM uf LEFT JOIN lf USING (uid) LEFT JOIN wf USING (uid) LEFT JOIN cf USING (uid) LEFT JOIN of USING (uid)
+) f
+UNION ALL
+SELECT DATE '2016-11-01' AS cutoff, f.* FROM (
+WITH uf AS (
+SELECT uid, age,
+       CASE WHEN "limit" IS NULL OR isnan("limit") THEN NULL
+            ELSE TRY_CAST(round_even(pow(5.0, "limit") - 1, 0) AS BIGINT) END AS "limit",
+       CAST(DATE '2016-11-01' - active_date AS INTEGER) AS day,
+       CAST(floor(((DATE '2016-11-01' - active_date) + 3) / 7.0) AS INTEGER) AS week,
+       CASE WHEN sex = 1 THEN 1 ELSE 0 END AS sex_1, CASE WHEN sex = 2 THEN 1 ELSE 0 END AS sex_2
+FROM t_user
+),
+lf AS (
+WITH w AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-11-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid, CAST(sum(amount) AS BIGINT) AS loan_amount, CAST(sum(plannum) AS BIGINT) AS plannum,
+       sum(weight) AS distanceTimeWeight, sum(weight * amount) AS loan_weight
+FROM u GROUP BY uid
+),
+r AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-11-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid, sum(CASE WHEN plannum >= 4 - slot THEN CAST(amount AS DOUBLE) / plannum ELSE 0.0 END) AS repay
+FROM u GROUP BY uid
+),
+a AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-11-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, count(DISTINCT slot) AS act, max(CASE WHEN slot = 1 THEN 1 ELSE 0 END) AS a1,
+             max(CASE WHEN slot = 2 THEN 1 ELSE 0 END) AS a2, max(CASE WHEN slot = 3 THEN 1 ELSE 0 END) AS a3,
+             sum(plannum) AS pl, sum(amount) AS amt
+      FROM u GROUP BY uid)
+SELECT uid, CAST(act AS INTEGER) AS active_months,
+       CAST(a1 = a2 AS INTEGER) AS loan_continue_m1m2, CAST(a1 = a3 AS INTEGER) AS loan_continue_m1m3,
+       CAST(a2 = a3 AS INTEGER) AS loan_continue_m2m3, CAST(a1 + a2 + a3 = 3 AS INTEGER) AS loan_continue_all,
+       CAST(pl AS DOUBLE) / act AS per_month_plannum, CAST(amt AS DOUBLE) / act AS per_month_amount
+FROM g
+),
+s AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-11-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+m AS (SELECT uid, slot, sum(amount) AS total FROM u GROUP BY uid, slot)
+SELECT uid, CAST(min(total) AS BIGINT) AS month_min, CAST(avg(total) AS DOUBLE) AS month_mean,
+       CAST(max(total) AS BIGINT) AS month_max, coalesce(stddev_samp(total), 0.0) AS month_std,
+       CAST(median(total) AS DOUBLE) AS month_median
+FROM m GROUP BY uid
+),
+d AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-11-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid,
+       count(*) FILTER (WHERE daypart = 1) / count(*) AS loan_hour_01,
+       count(*) FILTER (WHERE daypart = 2) / count(*) AS loan_hour_02,
+       count(*) FILTER (WHERE daypart = 3) / count(*) AS loan_hour_03,
+       count(*) FILTER (WHERE daypart = 4) / count(*) AS loan_hour_04,
+       count(*) FILTER (WHERE daypart = 5) / count(*) AS loan_hour_05,
+       count(*) FILTER (WHERE daypart = 6) / count(*) AS loan_hour_06
+FROM u GROUP BY uid
+),
+c AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-11-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, min(week) AS wmin, max(week) AS wmax, count(*) AS n FROM u GROUP BY uid)
+SELECT uid, CAST(wmin AS INTEGER) AS diff_week,
+       CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS per_loan_time_interval,
+       wmin - CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS exceed_per_interval
+FROM g
+),
+x AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-11-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, max(amount) AS amax, max(week) AS wmax,
+             coalesce(sum(amount) FILTER (WHERE slot = 1), 0) AS t1,
+             coalesce(sum(amount) FILTER (WHERE slot = 2), 0) AS t2,
+             coalesce(sum(amount) FILTER (WHERE slot = 3), 0) AS t3
+      FROM u GROUP BY uid),
+usr AS (SELECT uid, active_date,
+               CASE WHEN "limit" IS NULL OR isnan("limit") THEN NULL
+                    ELSE TRY_CAST(round_even(pow(5.0, "limit") - 1, 0) AS BIGINT) END AS lim
+        FROM t_user)
+SELECT g.uid, CAST(CASE WHEN usr.lim IS NULL THEN g.amax ELSE greatest(usr.lim, g.amax) END AS BIGINT) AS new_limit,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t1 - usr.lim END AS BIGINT) AS loan_exceed_m1,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t2 - usr.lim END AS BIGINT) AS loan_exceed_m2,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t3 - usr.lim END AS BIGINT) AS loan_exceed_m3,
+       CAST(coalesce(CAST(floor(((DATE '2016-11-01' - usr.active_date) + 3) / 7.0) AS INTEGER) - g.wmax, 0) AS INTEGER)
+           AS active_loan_distance
+FROM g LEFT JOIN usr ON g.uid = usr.uid
+),
+p AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-11-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid,
+       count(*) FILTER (WHERE plannum = 1) / count(*) AS plannum_01,
+       count(*) FILTER (WHERE plannum = 3) / count(*) AS plannum_03,
+       count(*) FILTER (WHERE plannum = 6) / count(*) AS plannum_06,
+       count(*) FILTER (WHERE plannum = 12) / count(*) AS plannum_12,
+       CAST(count(*) AS BIGINT) AS plannum_sum
+FROM u GROUP BY uid
+)
+SELECT w.uid, w."loan_amount", w."plannum", w."distanceTimeWeight", w."loan_weight", r."repay", a."active_months", a."loan_continue_m1m2", a."loan_continue_m1m3", a."loan_continue_m2m3", a."loan_continue_all", a."per_month_plannum", a."per_month_amount", s."month_min", s."month_mean", s."month_max", s."month_std", s."month_median", d."loan_hour_01", d."loan_hour_02", d."loan_hour_03", d."loan_hour_04", d."loan_hour_05", d."loan_hour_06", c."diff_week", c."per_loan_time_interval", c."exceed_per_interval", x."new_limit", x."loan_exceed_m1", x."loan_exceed_m2", x."loan_exceed_m3", x."active_loan_distance", p."plannum_01", p."plannum_03", p."plannum_06", p."plannum_12", p."plannum_sum"
+FROM w JOIN r USING (uid) JOIN a USING (uid) JOIN s USING (uid) JOIN d USING (uid) JOIN c USING (uid) JOIN x USING (uid) JOIN p USING (uid)
+),
+wf AS (
+WITH h AS (
+    SELECT uid, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-08-01 00:00:00' AND loan_time < TIMESTAMP '2016-11-01 00:00:00'
+), u AS (SELECT uid, amount, CASE WHEN days > 0 AND days <= 3 THEN 3 WHEN days > 3 AND days <= 7 THEN 7 WHEN days > 7 AND days <= 14 THEN 14 WHEN days > 14 AND days <= 21 THEN 21 WHEN days > 21 AND days <= 28 THEN 28 WHEN days > 28 AND days <= 35 THEN 35 WHEN days > 35 AND days <= 42 THEN 42 WHEN days > 42 AND days <= 49 THEN 49 WHEN days > 49 AND days <= 56 THEN 56 WHEN days > 56 AND days <= 63 THEN 63 WHEN days > 63 AND days <= 70 THEN 70 WHEN days > 70 AND days <= 77 THEN 77 WHEN days > 77 AND days <= 84 THEN 84 END AS band FROM h WHERE plannum > 0 AND amount IS NOT NULL),
+b AS (SELECT uid, band, CAST(min(amount) AS DOUBLE) AS min, CAST(max(amount) AS DOUBLE) AS max,
+             CAST(avg(amount) AS DOUBLE) AS mean, coalesce(stddev_samp(amount), 0.0) AS std,
+             CAST(count(*) AS DOUBLE) AS count, CAST(sum(amount) AS DOUBLE) AS sum,
+             CAST(median(amount) AS DOUBLE) AS median
+      FROM u GROUP BY uid, band)
+SELECT uid,
+       coalesce(max(min) FILTER (WHERE band = 3), 0.0) AS loan_3_min,
+       coalesce(max(max) FILTER (WHERE band = 3), 0.0) AS loan_3_max,
+       coalesce(max(mean) FILTER (WHERE band = 3), 0.0) AS loan_3_mean,
+       coalesce(max(std) FILTER (WHERE band = 3), 0.0) AS loan_3_std,
+       coalesce(max(count) FILTER (WHERE band = 3), 0.0) AS loan_3_count,
+       coalesce(max(sum) FILTER (WHERE band = 3), 0.0) AS loan_3_sum,
+       coalesce(max(median) FILTER (WHERE band = 3), 0.0) AS loan_3_median,
+       coalesce(max(min) FILTER (WHERE band = 7), 0.0) AS loan_7_min,
+       coalesce(max(max) FILTER (WHERE band = 7), 0.0) AS loan_7_max,
+       coalesce(max(mean) FILTER (WHERE band = 7), 0.0) AS loan_7_mean,
+       coalesce(max(std) FILTER (WHERE band = 7), 0.0) AS loan_7_std,
+       coalesce(max(count) FILTER (WHERE band = 7), 0.0) AS loan_7_count,
+       coalesce(max(sum) FILTER (WHERE band = 7), 0.0) AS loan_7_sum,
+       coalesce(max(median) FILTER (WHERE band = 7), 0.0) AS loan_7_median,
+       coalesce(max(min) FILTER (WHERE band = 14), 0.0) AS loan_14_min,
+       coalesce(max(max) FILTER (WHERE band = 14), 0.0) AS loan_14_max,
+       coalesce(max(mean) FILTER (WHERE band = 14), 0.0) AS loan_14_mean,
+       coalesce(max(std) FILTER (WHERE band = 14), 0.0) AS loan_14_std,
+       coalesce(max(count) FILTER (WHERE band = 14), 0.0) AS loan_14_count,
+       coalesce(max(sum) FILTER (WHERE band = 14), 0.0) AS loan_14_sum,
+       coalesce(max(median) FILTER (WHERE band = 14), 0.0) AS loan_14_median,
+       coalesce(max(min) FILTER (WHERE band = 21), 0.0) AS loan_21_min,
+       coalesce(max(max) FILTER (WHERE band = 21), 0.0) AS loan_21_max,
+       coalesce(max(mean) FILTER (WHERE band = 21), 0.0) AS loan_21_mean,
+       coalesce(max(std) FILTER (WHERE band = 21), 0.0) AS loan_21_std,
+       coalesce(max(count) FILTER (WHERE band = 21), 0.0) AS loan_21_count,
+       coalesce(max(sum) FILTER (WHERE band = 21), 0.0) AS loan_21_sum,
+       coalesce(max(median) FILTER (WHERE band = 21), 0.0) AS loan_21_median,
+       coalesce(max(min) FILTER (WHERE band = 28), 0.0) AS loan_28_min,
+       coalesce(max(max) FILTER (WHERE band = 28), 0.0) AS loan_28_max,
+       coalesce(max(mean) FILTER (WHERE band = 28), 0.0) AS loan_28_mean,
+       coalesce(max(std) FILTER (WHERE band = 28), 0.0) AS loan_28_std,
+       coalesce(max(count) FILTER (WHERE band = 28), 0.0) AS loan_28_count,
+       coalesce(max(sum) FILTER (WHERE band = 28), 0.0) AS loan_28_sum,
+       coalesce(max(median) FILTER (WHERE band = 28), 0.0) AS loan_28_median,
+       coalesce(max(min) FILTER (WHERE band = 35), 0.0) AS loan_35_min,
+       coalesce(max(max) FILTER (WHERE band = 35), 0.0) AS loan_35_max,
+       coalesce(max(mean) FILTER (WHERE band = 35), 0.0) AS loan_35_mean,
+       coalesce(max(std) FILTER (WHERE band = 35), 0.0) AS loan_35_std,
+       coalesce(max(count) FILTER (WHERE band = 35), 0.0) AS loan_35_count,
+       coalesce(max(sum) FILTER (WHERE band = 35), 0.0) AS loan_35_sum,
+       coalesce(max(median) FILTER (WHERE band = 35), 0.0) AS loan_35_median,
+       coalesce(max(min) FILTER (WHERE band = 42), 0.0) AS loan_42_min,
+       coalesce(max(max) FILTER (WHERE band = 42), 0.0) AS loan_42_max,
+       coalesce(max(mean) FILTER (WHERE band = 42), 0.0) AS loan_42_mean,
+       coalesce(max(std) FILTER (WHERE band = 42), 0.0) AS loan_42_std,
+       coalesce(max(count) FILTER (WHERE band = 42), 0.0) AS loan_42_count,
+       coalesce(max(sum) FILTER (WHERE band = 42), 0.0) AS loan_42_sum,
+       coalesce(max(median) FILTER (WHERE band = 42), 0.0) AS loan_42_median,
+       coalesce(max(min) FILTER (WHERE band = 49), 0.0) AS loan_49_min,
+       coalesce(max(max) FILTER (WHERE band = 49), 0.0) AS loan_49_max,
+       coalesce(max(mean) FILTER (WHERE band = 49), 0.0) AS loan_49_mean,
+       coalesce(max(std) FILTER (WHERE band = 49), 0.0) AS loan_49_std,
+       coalesce(max(count) FILTER (WHERE band = 49), 0.0) AS loan_49_count,
+       coalesce(max(sum) FILTER (WHERE band = 49), 0.0) AS loan_49_sum,
+       coalesce(max(median) FILTER (WHERE band = 49), 0.0) AS loan_49_median,
+       coalesce(max(min) FILTER (WHERE band = 56), 0.0) AS loan_56_min,
+       coalesce(max(max) FILTER (WHERE band = 56), 0.0) AS loan_56_max,
+       coalesce(max(mean) FILTER (WHERE band = 56), 0.0) AS loan_56_mean,
+       coalesce(max(std) FILTER (WHERE band = 56), 0.0) AS loan_56_std,
+       coalesce(max(count) FILTER (WHERE band = 56), 0.0) AS loan_56_count,
+       coalesce(max(sum) FILTER (WHERE band = 56), 0.0) AS loan_56_sum,
+       coalesce(max(median) FILTER (WHERE band = 56), 0.0) AS loan_56_median,
+       coalesce(max(min) FILTER (WHERE band = 63), 0.0) AS loan_63_min,
+       coalesce(max(max) FILTER (WHERE band = 63), 0.0) AS loan_63_max,
+       coalesce(max(mean) FILTER (WHERE band = 63), 0.0) AS loan_63_mean,
+       coalesce(max(std) FILTER (WHERE band = 63), 0.0) AS loan_63_std,
+       coalesce(max(count) FILTER (WHERE band = 63), 0.0) AS loan_63_count,
+       coalesce(max(sum) FILTER (WHERE band = 63), 0.0) AS loan_63_sum,
+       coalesce(max(median) FILTER (WHERE band = 63), 0.0) AS loan_63_median,
+       coalesce(max(min) FILTER (WHERE band = 70), 0.0) AS loan_70_min,
+       coalesce(max(max) FILTER (WHERE band = 70), 0.0) AS loan_70_max,
+       coalesce(max(mean) FILTER (WHERE band = 70), 0.0) AS loan_70_mean,
+       coalesce(max(std) FILTER (WHERE band = 70), 0.0) AS loan_70_std,
+       coalesce(max(count) FILTER (WHERE band = 70), 0.0) AS loan_70_count,
+       coalesce(max(sum) FILTER (WHERE band = 70), 0.0) AS loan_70_sum,
+       coalesce(max(median) FILTER (WHERE band = 70), 0.0) AS loan_70_median,
+       coalesce(max(min) FILTER (WHERE band = 77), 0.0) AS loan_77_min,
+       coalesce(max(max) FILTER (WHERE band = 77), 0.0) AS loan_77_max,
+       coalesce(max(mean) FILTER (WHERE band = 77), 0.0) AS loan_77_mean,
+       coalesce(max(std) FILTER (WHERE band = 77), 0.0) AS loan_77_std,
+       coalesce(max(count) FILTER (WHERE band = 77), 0.0) AS loan_77_count,
+       coalesce(max(sum) FILTER (WHERE band = 77), 0.0) AS loan_77_sum,
+       coalesce(max(median) FILTER (WHERE band = 77), 0.0) AS loan_77_median,
+       coalesce(max(min) FILTER (WHERE band = 84), 0.0) AS loan_84_min,
+       coalesce(max(max) FILTER (WHERE band = 84), 0.0) AS loan_84_max,
+       coalesce(max(mean) FILTER (WHERE band = 84), 0.0) AS loan_84_mean,
+       coalesce(max(std) FILTER (WHERE band = 84), 0.0) AS loan_84_std,
+       coalesce(max(count) FILTER (WHERE band = 84), 0.0) AS loan_84_count,
+       coalesce(max(sum) FILTER (WHERE band = 84), 0.0) AS loan_84_sum,
+       coalesce(max(median) FILTER (WHERE band = 84), 0.0) AS loan_84_median
+FROM b GROUP BY uid
+),
+cf AS (
+WITH s AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 11) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-11-01 00:00:00'
+)
+SELECT uid, sum(1.0 / (1 + week)) AS interval_weight,
+       count(*) FILTER (WHERE pid = 1) / (count(*) + 1.0) AS pid_1,
+       count(*) FILTER (WHERE pid = 2) / (count(*) + 1.0) AS pid_2,
+       count(*) FILTER (WHERE pid = 3) / (count(*) + 1.0) AS pid_3,
+       count(*) FILTER (WHERE pid = 4) / (count(*) + 1.0) AS pid_4,
+       count(*) FILTER (WHERE pid = 5) / (count(*) + 1.0) AS pid_5,
+       count(*) FILTER (WHERE pid = 6) / (count(*) + 1.0) AS pid_6,
+       count(*) FILTER (WHERE pid = 7) / (count(*) + 1.0) AS pid_7,
+       count(*) FILTER (WHERE pid = 8) / (count(*) + 1.0) AS pid_8,
+       count(*) FILTER (WHERE pid = 9) / (count(*) + 1.0) AS pid_9,
+       count(*) FILTER (WHERE pid = 10) / (count(*) + 1.0) AS pid_10,
+       count(*) FILTER (WHERE param = 1) / (count(*) + 1.0) AS param_1,
+       count(*) FILTER (WHERE param = 2) / (count(*) + 1.0) AS param_2,
+       count(*) FILTER (WHERE param = 3) / (count(*) + 1.0) AS param_3,
+       count(*) FILTER (WHERE param = 4) / (count(*) + 1.0) AS param_4,
+       count(*) FILTER (WHERE param = 5) / (count(*) + 1.0) AS param_5,
+       count(*) FILTER (WHERE param = 6) / (count(*) + 1.0) AS param_6,
+       count(*) FILTER (WHERE param = 7) / (count(*) + 1.0) AS param_7,
+       count(*) FILTER (WHERE param = 8) / (count(*) + 1.0) AS param_8,
+       count(*) FILTER (WHERE param = 9) / (count(*) + 1.0) AS param_9,
+       count(*) FILTER (WHERE param = 10) / (count(*) + 1.0) AS param_10,
+       count(*) FILTER (WHERE param = 11) / (count(*) + 1.0) AS param_11,
+       count(*) FILTER (WHERE param = 12) / (count(*) + 1.0) AS param_12,
+       count(*) FILTER (WHERE param = 13) / (count(*) + 1.0) AS param_13,
+       count(*) FILTER (WHERE param = 14) / (count(*) + 1.0) AS param_14,
+       count(*) FILTER (WHERE param = 15) / (count(*) + 1.0) AS param_15,
+       count(*) FILTER (WHERE param = 16) / (count(*) + 1.0) AS param_16,
+       count(*) FILTER (WHERE param = 17) / (count(*) + 1.0) AS param_17,
+       count(*) FILTER (WHERE param = 18) / (count(*) + 1.0) AS param_18,
+       count(*) FILTER (WHERE param = 19) / (count(*) + 1.0) AS param_19,
+       count(*) FILTER (WHERE param = 20) / (count(*) + 1.0) AS param_20,
+       count(*) FILTER (WHERE param = 21) / (count(*) + 1.0) AS param_21,
+       count(*) FILTER (WHERE param = 22) / (count(*) + 1.0) AS param_22,
+       count(*) FILTER (WHERE param = 23) / (count(*) + 1.0) AS param_23,
+       count(*) FILTER (WHERE param = 24) / (count(*) + 1.0) AS param_24,
+       count(*) FILTER (WHERE param = 25) / (count(*) + 1.0) AS param_25,
+       count(*) FILTER (WHERE param = 26) / (count(*) + 1.0) AS param_26,
+       count(*) FILTER (WHERE param = 27) / (count(*) + 1.0) AS param_27,
+       count(*) FILTER (WHERE param = 28) / (count(*) + 1.0) AS param_28,
+       count(*) FILTER (WHERE param = 29) / (count(*) + 1.0) AS param_29,
+       count(*) FILTER (WHERE param = 30) / (count(*) + 1.0) AS param_30,
+       count(*) FILTER (WHERE param = 31) / (count(*) + 1.0) AS param_31,
+       count(*) FILTER (WHERE param = 32) / (count(*) + 1.0) AS param_32,
+       count(*) FILTER (WHERE param = 33) / (count(*) + 1.0) AS param_33,
+       count(*) FILTER (WHERE param = 34) / (count(*) + 1.0) AS param_34,
+       count(*) FILTER (WHERE param = 35) / (count(*) + 1.0) AS param_35,
+       count(*) FILTER (WHERE param = 36) / (count(*) + 1.0) AS param_36,
+       count(*) FILTER (WHERE param = 37) / (count(*) + 1.0) AS param_37,
+       count(*) FILTER (WHERE param = 38) / (count(*) + 1.0) AS param_38,
+       count(*) FILTER (WHERE param = 39) / (count(*) + 1.0) AS param_39,
+       count(*) FILTER (WHERE param = 40) / (count(*) + 1.0) AS param_40,
+       count(*) FILTER (WHERE param = 41) / (count(*) + 1.0) AS param_41,
+       count(*) FILTER (WHERE param = 42) / (count(*) + 1.0) AS param_42,
+       count(*) FILTER (WHERE param = 43) / (count(*) + 1.0) AS param_43,
+       count(*) FILTER (WHERE param = 44) / (count(*) + 1.0) AS param_44,
+       count(*) FILTER (WHERE param = 45) / (count(*) + 1.0) AS param_45,
+       count(*) FILTER (WHERE param = 46) / (count(*) + 1.0) AS param_46,
+       count(*) FILTER (WHERE param = 47) / (count(*) + 1.0) AS param_47,
+       count(*) FILTER (WHERE param = 48) / (count(*) + 1.0) AS param_48
+FROM h GROUP BY uid
+),
+d AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 11) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-11-01 00:00:00'
+)
+SELECT uid,
+       CAST(count(*) FILTER (WHERE daypart = 1) AS BIGINT) AS click_hour_01,
+       CAST(count(*) FILTER (WHERE daypart = 2) AS BIGINT) AS click_hour_02,
+       CAST(count(*) FILTER (WHERE daypart = 3) AS BIGINT) AS click_hour_03,
+       CAST(count(*) FILTER (WHERE daypart = 4) AS BIGINT) AS click_hour_04,
+       CAST(count(*) FILTER (WHERE daypart = 5) AS BIGINT) AS click_hour_05,
+       CAST(count(*) FILTER (WHERE daypart = 6) AS BIGINT) AS click_hour_06,
+       count(*) FILTER (WHERE daypart = 1) / count(*) AS per_hour_click01,
+       count(*) FILTER (WHERE daypart = 2) / count(*) AS per_hour_click02,
+       count(*) FILTER (WHERE daypart = 3) / count(*) AS per_hour_click03,
+       count(*) FILTER (WHERE daypart = 4) / count(*) AS per_hour_click04,
+       count(*) FILTER (WHERE daypart = 5) / count(*) AS per_hour_click05,
+       count(*) FILTER (WHERE daypart = 6) / count(*) AS per_hour_click06
+FROM h GROUP BY uid
+),
+m AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 11) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-11-01 00:00:00'
+),
+m AS (SELECT uid, slot, count(*) AS n FROM h GROUP BY uid, slot)
+SELECT uid, CAST(max(n) AS BIGINT) AS click_month_max, CAST(min(n) AS BIGINT) AS click_month_min,
+       CAST(avg(n) AS DOUBLE) AS click_month_mean, CAST(median(n) AS DOUBLE) AS click_month_median,
+       coalesce(stddev_samp(n), 0.0) AS click_month_std, CAST(count(*) AS BIGINT) AS click_month_count,
+       CAST(sum(n) AS BIGINT) AS click_month_sum
+FROM m GROUP BY uid
+),
+c AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-11-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 11) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-08-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-11-01 00:00:00'
+),
+g AS (SELECT uid, min(week) AS wmin, max(week) AS wmax, count(DISTINCT week) AS n FROM h GROUP BY uid),
+c AS (SELECT uid, wmin, CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS gap FROM g)
+SELECT uid, CAST(wmin AS INTEGER) AS last_click_interval, 13 AS per_click_interval,
+       gap AS per_interval, gap - wmin AS exceed_interval
+FROM c
+)
+SELECT s.uid, s."interval_weight", s."pid_1", s."pid_2", s."pid_3", s."pid_4", s."pid_5", s."pid_6", s."pid_7", s."pid_8", s."pid_9", s."pid_10", s."param_1", s."param_2", s."param_3", s."param_4", s."param_5", s."param_6", s."param_7", s."param_8", s."param_9", s."param_10", s."param_11", s."param_12", s."param_13", s."param_14", s."param_15", s."param_16", s."param_17", s."param_18", s."param_19", s."param_20", s."param_21", s."param_22", s."param_23", s."param_24", s."param_25", s."param_26", s."param_27", s."param_28", s."param_29", s."param_30", s."param_31", s."param_32", s."param_33", s."param_34", s."param_35", s."param_36", s."param_37", s."param_38", s."param_39", s."param_40", s."param_41", s."param_42", s."param_43", s."param_44", s."param_45", s."param_46", s."param_47", s."param_48", d."click_hour_01", d."click_hour_02", d."click_hour_03", d."click_hour_04", d."click_hour_05", d."click_hour_06", d."per_hour_click01", d."per_hour_click02", d."per_hour_click03", d."per_hour_click04", d."per_hour_click05", d."per_hour_click06", m."click_month_max", m."click_month_min", m."click_month_mean", m."click_month_median", m."click_month_std", m."click_month_count", m."click_month_sum", c."last_click_interval", c."per_click_interval", c."per_interval", c."exceed_interval"
+FROM s JOIN d USING (uid) JOIN m USING (uid) JOIN c USING (uid)
+),
+of AS (
+WITH w AS (
+WITH h AS (
+    SELECT uid, buy_time, qty,
+           coalesce(CASE WHEN price IS NULL OR isnan(price) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, price) - 1, 0) AS BIGINT) END, 0) AS p,
+           coalesce(CASE WHEN discount IS NULL OR isnan(discount) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, discount) - 1, 0) AS BIGINT) END, 0) AS d,
+           CAST(floor(((DATE '2016-11-01' - buy_time) + 3) / 7.0) AS INTEGER) AS week,
+           (year(buy_time) * 12 + month(buy_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_order
+    WHERE uid IS NOT NULL AND buy_time >= DATE '2016-08-01' AND buy_time < DATE '2016-11-01'
+), o AS (SELECT *, greatest(p * qty - d, 0) AS pay, 1.0 / (1 + week) AS weight FROM h)
+SELECT uid, sum(weight) AS buy_weight, sum(weight * pay) AS real_buy_weight,
+       CAST(sum(pay) AS BIGINT) AS real_pay,
+       coalesce(CAST(sum(d) AS DOUBLE) / nullif(CAST(sum(d) + sum(pay) AS DOUBLE), 0), 0.0) AS discount_ratio
+FROM o GROUP BY uid
+),
+m AS (
+WITH h AS (
+    SELECT uid, buy_time, qty,
+           coalesce(CASE WHEN price IS NULL OR isnan(price) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, price) - 1, 0) AS BIGINT) END, 0) AS p,
+           coalesce(CASE WHEN discount IS NULL OR isnan(discount) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, discount) - 1, 0) AS BIGINT) END, 0) AS d,
+           CAST(floor(((DATE '2016-11-01' - buy_time) + 3) / 7.0) AS INTEGER) AS week,
+           (year(buy_time) * 12 + month(buy_time)) - (2016 * 12 + 11) + 4 AS slot
+    FROM t_order
+    WHERE uid IS NOT NULL AND buy_time >= DATE '2016-08-01' AND buy_time < DATE '2016-11-01'
+), o AS (SELECT *, greatest(p * qty - d, 0) AS pay, 1.0 / (1 + week) AS weight FROM h),
+m AS (SELECT uid, slot, sum(pay) AS total FROM o GROUP BY uid, slot)
+SELECT uid, CAST(min(total) AS BIGINT) AS real_pay_min, CAST(max(total) AS BIGINT) AS real_pay_max,
+       CAST(avg(total) AS DOUBLE) AS real_pay_mean, coalesce(stddev_samp(total), 0.0) AS real_pay_std,
+       CAST(median(total) AS DOUBLE) AS real_pay_median, CAST(count(*) AS BIGINT) AS real_pay_count
+FROM m GROUP BY uid
+)
+SELECT w.uid, w."buy_weight", w."real_buy_weight", w."real_pay", w."discount_ratio", m."real_pay_min", m."real_pay_max", m."real_pay_mean", m."real_pay_std", m."real_pay_median", m."real_pay_count"
+FROM w JOIN m USING (uid)
+)
+SELECT uf.*, lf.* EXCLUDE (uid), wf.* EXCLUDE (uid), cf.* EXCLUDE (uid), of.* EXCLUDE (uid)
+FROM uf LEFT JOIN lf USING (uid) LEFT JOIN wf USING (uid) LEFT JOIN cf USING (uid) LEFT JOIN of USING (uid)
+) f
+UNION ALL
+SELECT DATE '2016-12-01' AS cutoff, f.* FROM (
+WITH uf AS (
+SELECT uid, age,
+       CASE WHEN "limit" IS NULL OR isnan("limit") THEN NULL
+            ELSE TRY_CAST(round_even(pow(5.0, "limit") - 1, 0) AS BIGINT) END AS "limit",
+       CAST(DATE '2016-12-01' - active_date AS INTEGER) AS day,
+       CAST(floor(((DATE '2016-12-01' - active_date) + 3) / 7.0) AS INTEGER) AS week,
+       CASE WHEN sex = 1 THEN 1 ELSE 0 END AS sex_1, CASE WHEN sex = 2 THEN 1 ELSE 0 END AS sex_2
+FROM t_user
+),
+lf AS (
+WITH w AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-12-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid, CAST(sum(amount) AS BIGINT) AS loan_amount, CAST(sum(plannum) AS BIGINT) AS plannum,
+       sum(weight) AS distanceTimeWeight, sum(weight * amount) AS loan_weight
+FROM u GROUP BY uid
+),
+r AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-12-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid, sum(CASE WHEN plannum >= 4 - slot THEN CAST(amount AS DOUBLE) / plannum ELSE 0.0 END) AS repay
+FROM u GROUP BY uid
+),
+a AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-12-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, count(DISTINCT slot) AS act, max(CASE WHEN slot = 1 THEN 1 ELSE 0 END) AS a1,
+             max(CASE WHEN slot = 2 THEN 1 ELSE 0 END) AS a2, max(CASE WHEN slot = 3 THEN 1 ELSE 0 END) AS a3,
+             sum(plannum) AS pl, sum(amount) AS amt
+      FROM u GROUP BY uid)
+SELECT uid, CAST(act AS INTEGER) AS active_months,
+       CAST(a1 = a2 AS INTEGER) AS loan_continue_m1m2, CAST(a1 = a3 AS INTEGER) AS loan_continue_m1m3,
+       CAST(a2 = a3 AS INTEGER) AS loan_continue_m2m3, CAST(a1 + a2 + a3 = 3 AS INTEGER) AS loan_continue_all,
+       CAST(pl AS DOUBLE) / act AS per_month_plannum, CAST(amt AS DOUBLE) / act AS per_month_amount
+FROM g
+),
+s AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-12-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+m AS (SELECT uid, slot, sum(amount) AS total FROM u GROUP BY uid, slot)
+SELECT uid, CAST(min(total) AS BIGINT) AS month_min, CAST(avg(total) AS DOUBLE) AS month_mean,
+       CAST(max(total) AS BIGINT) AS month_max, coalesce(stddev_samp(total), 0.0) AS month_std,
+       CAST(median(total) AS DOUBLE) AS month_median
+FROM m GROUP BY uid
+),
+d AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-12-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid,
+       count(*) FILTER (WHERE daypart = 1) / count(*) AS loan_hour_01,
+       count(*) FILTER (WHERE daypart = 2) / count(*) AS loan_hour_02,
+       count(*) FILTER (WHERE daypart = 3) / count(*) AS loan_hour_03,
+       count(*) FILTER (WHERE daypart = 4) / count(*) AS loan_hour_04,
+       count(*) FILTER (WHERE daypart = 5) / count(*) AS loan_hour_05,
+       count(*) FILTER (WHERE daypart = 6) / count(*) AS loan_hour_06
+FROM u GROUP BY uid
+),
+c AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-12-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, min(week) AS wmin, max(week) AS wmax, count(*) AS n FROM u GROUP BY uid)
+SELECT uid, CAST(wmin AS INTEGER) AS diff_week,
+       CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS per_loan_time_interval,
+       wmin - CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS exceed_per_interval
+FROM g
+),
+x AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-12-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+),
+g AS (SELECT uid, max(amount) AS amax, max(week) AS wmax,
+             coalesce(sum(amount) FILTER (WHERE slot = 1), 0) AS t1,
+             coalesce(sum(amount) FILTER (WHERE slot = 2), 0) AS t2,
+             coalesce(sum(amount) FILTER (WHERE slot = 3), 0) AS t3
+      FROM u GROUP BY uid),
+usr AS (SELECT uid, active_date,
+               CASE WHEN "limit" IS NULL OR isnan("limit") THEN NULL
+                    ELSE TRY_CAST(round_even(pow(5.0, "limit") - 1, 0) AS BIGINT) END AS lim
+        FROM t_user)
+SELECT g.uid, CAST(CASE WHEN usr.lim IS NULL THEN g.amax ELSE greatest(usr.lim, g.amax) END AS BIGINT) AS new_limit,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t1 - usr.lim END AS BIGINT) AS loan_exceed_m1,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t2 - usr.lim END AS BIGINT) AS loan_exceed_m2,
+       CAST(CASE WHEN usr.lim IS NULL THEN 0 ELSE t3 - usr.lim END AS BIGINT) AS loan_exceed_m3,
+       CAST(coalesce(CAST(floor(((DATE '2016-12-01' - usr.active_date) + 3) / 7.0) AS INTEGER) - g.wmax, 0) AS INTEGER)
+           AS active_loan_distance
+FROM g LEFT JOIN usr ON g.uid = usr.uid
+),
+p AS (
+WITH h AS (
+    SELECT uid, loan_time, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days,
+           (year(loan_time) * 12 + month(loan_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND loan_time < TIMESTAMP '2016-12-01 00:00:00'
+), u AS (
+    SELECT *, CAST(floor((days + 3) / 7.0) AS INTEGER) AS week,
+           1.0 / (1 + CAST(floor((days + 3) / 7.0) AS INTEGER)) AS weight,
+           CASE WHEN hour(loan_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(loan_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(loan_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(loan_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(loan_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM h WHERE plannum > 0 AND amount IS NOT NULL
+)
+SELECT uid,
+       count(*) FILTER (WHERE plannum = 1) / count(*) AS plannum_01,
+       count(*) FILTER (WHERE plannum = 3) / count(*) AS plannum_03,
+       count(*) FILTER (WHERE plannum = 6) / count(*) AS plannum_06,
+       count(*) FILTER (WHERE plannum = 12) / count(*) AS plannum_12,
+       CAST(count(*) AS BIGINT) AS plannum_sum
+FROM u GROUP BY uid
+)
+SELECT w.uid, w."loan_amount", w."plannum", w."distanceTimeWeight", w."loan_weight", r."repay", a."active_months", a."loan_continue_m1m2", a."loan_continue_m1m3", a."loan_continue_m2m3", a."loan_continue_all", a."per_month_plannum", a."per_month_amount", s."month_min", s."month_mean", s."month_max", s."month_std", s."month_median", d."loan_hour_01", d."loan_hour_02", d."loan_hour_03", d."loan_hour_04", d."loan_hour_05", d."loan_hour_06", c."diff_week", c."per_loan_time_interval", c."exceed_per_interval", x."new_limit", x."loan_exceed_m1", x."loan_exceed_m2", x."loan_exceed_m3", x."active_loan_distance", p."plannum_01", p."plannum_03", p."plannum_06", p."plannum_12", p."plannum_sum"
+FROM w JOIN r USING (uid) JOIN a USING (uid) JOIN s USING (uid) JOIN d USING (uid) JOIN c USING (uid) JOIN x USING (uid) JOIN p USING (uid)
+),
+wf AS (
+WITH h AS (
+    SELECT uid, plannum,
+           CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS amount,
+           CAST(floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - loan_time) / 86400) AS INTEGER) AS days
+    FROM t_loan
+    WHERE uid IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00' AND loan_time < TIMESTAMP '2016-12-01 00:00:00'
+), u AS (SELECT uid, amount, CASE WHEN days > 0 AND days <= 3 THEN 3 WHEN days > 3 AND days <= 7 THEN 7 WHEN days > 7 AND days <= 14 THEN 14 WHEN days > 14 AND days <= 21 THEN 21 WHEN days > 21 AND days <= 28 THEN 28 WHEN days > 28 AND days <= 35 THEN 35 WHEN days > 35 AND days <= 42 THEN 42 WHEN days > 42 AND days <= 49 THEN 49 WHEN days > 49 AND days <= 56 THEN 56 WHEN days > 56 AND days <= 63 THEN 63 WHEN days > 63 AND days <= 70 THEN 70 WHEN days > 70 AND days <= 77 THEN 77 WHEN days > 77 AND days <= 84 THEN 84 END AS band FROM h WHERE plannum > 0 AND amount IS NOT NULL),
+b AS (SELECT uid, band, CAST(min(amount) AS DOUBLE) AS min, CAST(max(amount) AS DOUBLE) AS max,
+             CAST(avg(amount) AS DOUBLE) AS mean, coalesce(stddev_samp(amount), 0.0) AS std,
+             CAST(count(*) AS DOUBLE) AS count, CAST(sum(amount) AS DOUBLE) AS sum,
+             CAST(median(amount) AS DOUBLE) AS median
+      FROM u GROUP BY uid, band)
+SELECT uid,
+       coalesce(max(min) FILTER (WHERE band = 3), 0.0) AS loan_3_min,
+       coalesce(max(max) FILTER (WHERE band = 3), 0.0) AS loan_3_max,
+       coalesce(max(mean) FILTER (WHERE band = 3), 0.0) AS loan_3_mean,
+       coalesce(max(std) FILTER (WHERE band = 3), 0.0) AS loan_3_std,
+       coalesce(max(count) FILTER (WHERE band = 3), 0.0) AS loan_3_count,
+       coalesce(max(sum) FILTER (WHERE band = 3), 0.0) AS loan_3_sum,
+       coalesce(max(median) FILTER (WHERE band = 3), 0.0) AS loan_3_median,
+       coalesce(max(min) FILTER (WHERE band = 7), 0.0) AS loan_7_min,
+       coalesce(max(max) FILTER (WHERE band = 7), 0.0) AS loan_7_max,
+       coalesce(max(mean) FILTER (WHERE band = 7), 0.0) AS loan_7_mean,
+       coalesce(max(std) FILTER (WHERE band = 7), 0.0) AS loan_7_std,
+       coalesce(max(count) FILTER (WHERE band = 7), 0.0) AS loan_7_count,
+       coalesce(max(sum) FILTER (WHERE band = 7), 0.0) AS loan_7_sum,
+       coalesce(max(median) FILTER (WHERE band = 7), 0.0) AS loan_7_median,
+       coalesce(max(min) FILTER (WHERE band = 14), 0.0) AS loan_14_min,
+       coalesce(max(max) FILTER (WHERE band = 14), 0.0) AS loan_14_max,
+       coalesce(max(mean) FILTER (WHERE band = 14), 0.0) AS loan_14_mean,
+       coalesce(max(std) FILTER (WHERE band = 14), 0.0) AS loan_14_std,
+       coalesce(max(count) FILTER (WHERE band = 14), 0.0) AS loan_14_count,
+       coalesce(max(sum) FILTER (WHERE band = 14), 0.0) AS loan_14_sum,
+       coalesce(max(median) FILTER (WHERE band = 14), 0.0) AS loan_14_median,
+       coalesce(max(min) FILTER (WHERE band = 21), 0.0) AS loan_21_min,
+       coalesce(max(max) FILTER (WHERE band = 21), 0.0) AS loan_21_max,
+       coalesce(max(mean) FILTER (WHERE band = 21), 0.0) AS loan_21_mean,
+       coalesce(max(std) FILTER (WHERE band = 21), 0.0) AS loan_21_std,
+       coalesce(max(count) FILTER (WHERE band = 21), 0.0) AS loan_21_count,
+       coalesce(max(sum) FILTER (WHERE band = 21), 0.0) AS loan_21_sum,
+       coalesce(max(median) FILTER (WHERE band = 21), 0.0) AS loan_21_median,
+       coalesce(max(min) FILTER (WHERE band = 28), 0.0) AS loan_28_min,
+       coalesce(max(max) FILTER (WHERE band = 28), 0.0) AS loan_28_max,
+       coalesce(max(mean) FILTER (WHERE band = 28), 0.0) AS loan_28_mean,
+       coalesce(max(std) FILTER (WHERE band = 28), 0.0) AS loan_28_std,
+       coalesce(max(count) FILTER (WHERE band = 28), 0.0) AS loan_28_count,
+       coalesce(max(sum) FILTER (WHERE band = 28), 0.0) AS loan_28_sum,
+       coalesce(max(median) FILTER (WHERE band = 28), 0.0) AS loan_28_median,
+       coalesce(max(min) FILTER (WHERE band = 35), 0.0) AS loan_35_min,
+       coalesce(max(max) FILTER (WHERE band = 35), 0.0) AS loan_35_max,
+       coalesce(max(mean) FILTER (WHERE band = 35), 0.0) AS loan_35_mean,
+       coalesce(max(std) FILTER (WHERE band = 35), 0.0) AS loan_35_std,
+       coalesce(max(count) FILTER (WHERE band = 35), 0.0) AS loan_35_count,
+       coalesce(max(sum) FILTER (WHERE band = 35), 0.0) AS loan_35_sum,
+       coalesce(max(median) FILTER (WHERE band = 35), 0.0) AS loan_35_median,
+       coalesce(max(min) FILTER (WHERE band = 42), 0.0) AS loan_42_min,
+       coalesce(max(max) FILTER (WHERE band = 42), 0.0) AS loan_42_max,
+       coalesce(max(mean) FILTER (WHERE band = 42), 0.0) AS loan_42_mean,
+       coalesce(max(std) FILTER (WHERE band = 42), 0.0) AS loan_42_std,
+       coalesce(max(count) FILTER (WHERE band = 42), 0.0) AS loan_42_count,
+       coalesce(max(sum) FILTER (WHERE band = 42), 0.0) AS loan_42_sum,
+       coalesce(max(median) FILTER (WHERE band = 42), 0.0) AS loan_42_median,
+       coalesce(max(min) FILTER (WHERE band = 49), 0.0) AS loan_49_min,
+       coalesce(max(max) FILTER (WHERE band = 49), 0.0) AS loan_49_max,
+       coalesce(max(mean) FILTER (WHERE band = 49), 0.0) AS loan_49_mean,
+       coalesce(max(std) FILTER (WHERE band = 49), 0.0) AS loan_49_std,
+       coalesce(max(count) FILTER (WHERE band = 49), 0.0) AS loan_49_count,
+       coalesce(max(sum) FILTER (WHERE band = 49), 0.0) AS loan_49_sum,
+       coalesce(max(median) FILTER (WHERE band = 49), 0.0) AS loan_49_median,
+       coalesce(max(min) FILTER (WHERE band = 56), 0.0) AS loan_56_min,
+       coalesce(max(max) FILTER (WHERE band = 56), 0.0) AS loan_56_max,
+       coalesce(max(mean) FILTER (WHERE band = 56), 0.0) AS loan_56_mean,
+       coalesce(max(std) FILTER (WHERE band = 56), 0.0) AS loan_56_std,
+       coalesce(max(count) FILTER (WHERE band = 56), 0.0) AS loan_56_count,
+       coalesce(max(sum) FILTER (WHERE band = 56), 0.0) AS loan_56_sum,
+       coalesce(max(median) FILTER (WHERE band = 56), 0.0) AS loan_56_median,
+       coalesce(max(min) FILTER (WHERE band = 63), 0.0) AS loan_63_min,
+       coalesce(max(max) FILTER (WHERE band = 63), 0.0) AS loan_63_max,
+       coalesce(max(mean) FILTER (WHERE band = 63), 0.0) AS loan_63_mean,
+       coalesce(max(std) FILTER (WHERE band = 63), 0.0) AS loan_63_std,
+       coalesce(max(count) FILTER (WHERE band = 63), 0.0) AS loan_63_count,
+       coalesce(max(sum) FILTER (WHERE band = 63), 0.0) AS loan_63_sum,
+       coalesce(max(median) FILTER (WHERE band = 63), 0.0) AS loan_63_median,
+       coalesce(max(min) FILTER (WHERE band = 70), 0.0) AS loan_70_min,
+       coalesce(max(max) FILTER (WHERE band = 70), 0.0) AS loan_70_max,
+       coalesce(max(mean) FILTER (WHERE band = 70), 0.0) AS loan_70_mean,
+       coalesce(max(std) FILTER (WHERE band = 70), 0.0) AS loan_70_std,
+       coalesce(max(count) FILTER (WHERE band = 70), 0.0) AS loan_70_count,
+       coalesce(max(sum) FILTER (WHERE band = 70), 0.0) AS loan_70_sum,
+       coalesce(max(median) FILTER (WHERE band = 70), 0.0) AS loan_70_median,
+       coalesce(max(min) FILTER (WHERE band = 77), 0.0) AS loan_77_min,
+       coalesce(max(max) FILTER (WHERE band = 77), 0.0) AS loan_77_max,
+       coalesce(max(mean) FILTER (WHERE band = 77), 0.0) AS loan_77_mean,
+       coalesce(max(std) FILTER (WHERE band = 77), 0.0) AS loan_77_std,
+       coalesce(max(count) FILTER (WHERE band = 77), 0.0) AS loan_77_count,
+       coalesce(max(sum) FILTER (WHERE band = 77), 0.0) AS loan_77_sum,
+       coalesce(max(median) FILTER (WHERE band = 77), 0.0) AS loan_77_median,
+       coalesce(max(min) FILTER (WHERE band = 84), 0.0) AS loan_84_min,
+       coalesce(max(max) FILTER (WHERE band = 84), 0.0) AS loan_84_max,
+       coalesce(max(mean) FILTER (WHERE band = 84), 0.0) AS loan_84_mean,
+       coalesce(max(std) FILTER (WHERE band = 84), 0.0) AS loan_84_std,
+       coalesce(max(count) FILTER (WHERE band = 84), 0.0) AS loan_84_count,
+       coalesce(max(sum) FILTER (WHERE band = 84), 0.0) AS loan_84_sum,
+       coalesce(max(median) FILTER (WHERE band = 84), 0.0) AS loan_84_median
+FROM b GROUP BY uid
+),
+cf AS (
+WITH s AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 12) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-12-01 00:00:00'
+)
+SELECT uid, sum(1.0 / (1 + week)) AS interval_weight,
+       count(*) FILTER (WHERE pid = 1) / (count(*) + 1.0) AS pid_1,
+       count(*) FILTER (WHERE pid = 2) / (count(*) + 1.0) AS pid_2,
+       count(*) FILTER (WHERE pid = 3) / (count(*) + 1.0) AS pid_3,
+       count(*) FILTER (WHERE pid = 4) / (count(*) + 1.0) AS pid_4,
+       count(*) FILTER (WHERE pid = 5) / (count(*) + 1.0) AS pid_5,
+       count(*) FILTER (WHERE pid = 6) / (count(*) + 1.0) AS pid_6,
+       count(*) FILTER (WHERE pid = 7) / (count(*) + 1.0) AS pid_7,
+       count(*) FILTER (WHERE pid = 8) / (count(*) + 1.0) AS pid_8,
+       count(*) FILTER (WHERE pid = 9) / (count(*) + 1.0) AS pid_9,
+       count(*) FILTER (WHERE pid = 10) / (count(*) + 1.0) AS pid_10,
+       count(*) FILTER (WHERE param = 1) / (count(*) + 1.0) AS param_1,
+       count(*) FILTER (WHERE param = 2) / (count(*) + 1.0) AS param_2,
+       count(*) FILTER (WHERE param = 3) / (count(*) + 1.0) AS param_3,
+       count(*) FILTER (WHERE param = 4) / (count(*) + 1.0) AS param_4,
+       count(*) FILTER (WHERE param = 5) / (count(*) + 1.0) AS param_5,
+       count(*) FILTER (WHERE param = 6) / (count(*) + 1.0) AS param_6,
+       count(*) FILTER (WHERE param = 7) / (count(*) + 1.0) AS param_7,
+       count(*) FILTER (WHERE param = 8) / (count(*) + 1.0) AS param_8,
+       count(*) FILTER (WHERE param = 9) / (count(*) + 1.0) AS param_9,
+       count(*) FILTER (WHERE param = 10) / (count(*) + 1.0) AS param_10,
+       count(*) FILTER (WHERE param = 11) / (count(*) + 1.0) AS param_11,
+       count(*) FILTER (WHERE param = 12) / (count(*) + 1.0) AS param_12,
+       count(*) FILTER (WHERE param = 13) / (count(*) + 1.0) AS param_13,
+       count(*) FILTER (WHERE param = 14) / (count(*) + 1.0) AS param_14,
+       count(*) FILTER (WHERE param = 15) / (count(*) + 1.0) AS param_15,
+       count(*) FILTER (WHERE param = 16) / (count(*) + 1.0) AS param_16,
+       count(*) FILTER (WHERE param = 17) / (count(*) + 1.0) AS param_17,
+       count(*) FILTER (WHERE param = 18) / (count(*) + 1.0) AS param_18,
+       count(*) FILTER (WHERE param = 19) / (count(*) + 1.0) AS param_19,
+       count(*) FILTER (WHERE param = 20) / (count(*) + 1.0) AS param_20,
+       count(*) FILTER (WHERE param = 21) / (count(*) + 1.0) AS param_21,
+       count(*) FILTER (WHERE param = 22) / (count(*) + 1.0) AS param_22,
+       count(*) FILTER (WHERE param = 23) / (count(*) + 1.0) AS param_23,
+       count(*) FILTER (WHERE param = 24) / (count(*) + 1.0) AS param_24,
+       count(*) FILTER (WHERE param = 25) / (count(*) + 1.0) AS param_25,
+       count(*) FILTER (WHERE param = 26) / (count(*) + 1.0) AS param_26,
+       count(*) FILTER (WHERE param = 27) / (count(*) + 1.0) AS param_27,
+       count(*) FILTER (WHERE param = 28) / (count(*) + 1.0) AS param_28,
+       count(*) FILTER (WHERE param = 29) / (count(*) + 1.0) AS param_29,
+       count(*) FILTER (WHERE param = 30) / (count(*) + 1.0) AS param_30,
+       count(*) FILTER (WHERE param = 31) / (count(*) + 1.0) AS param_31,
+       count(*) FILTER (WHERE param = 32) / (count(*) + 1.0) AS param_32,
+       count(*) FILTER (WHERE param = 33) / (count(*) + 1.0) AS param_33,
+       count(*) FILTER (WHERE param = 34) / (count(*) + 1.0) AS param_34,
+       count(*) FILTER (WHERE param = 35) / (count(*) + 1.0) AS param_35,
+       count(*) FILTER (WHERE param = 36) / (count(*) + 1.0) AS param_36,
+       count(*) FILTER (WHERE param = 37) / (count(*) + 1.0) AS param_37,
+       count(*) FILTER (WHERE param = 38) / (count(*) + 1.0) AS param_38,
+       count(*) FILTER (WHERE param = 39) / (count(*) + 1.0) AS param_39,
+       count(*) FILTER (WHERE param = 40) / (count(*) + 1.0) AS param_40,
+       count(*) FILTER (WHERE param = 41) / (count(*) + 1.0) AS param_41,
+       count(*) FILTER (WHERE param = 42) / (count(*) + 1.0) AS param_42,
+       count(*) FILTER (WHERE param = 43) / (count(*) + 1.0) AS param_43,
+       count(*) FILTER (WHERE param = 44) / (count(*) + 1.0) AS param_44,
+       count(*) FILTER (WHERE param = 45) / (count(*) + 1.0) AS param_45,
+       count(*) FILTER (WHERE param = 46) / (count(*) + 1.0) AS param_46,
+       count(*) FILTER (WHERE param = 47) / (count(*) + 1.0) AS param_47,
+       count(*) FILTER (WHERE param = 48) / (count(*) + 1.0) AS param_48
+FROM h GROUP BY uid
+),
+d AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 12) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-12-01 00:00:00'
+)
+SELECT uid,
+       CAST(count(*) FILTER (WHERE daypart = 1) AS BIGINT) AS click_hour_01,
+       CAST(count(*) FILTER (WHERE daypart = 2) AS BIGINT) AS click_hour_02,
+       CAST(count(*) FILTER (WHERE daypart = 3) AS BIGINT) AS click_hour_03,
+       CAST(count(*) FILTER (WHERE daypart = 4) AS BIGINT) AS click_hour_04,
+       CAST(count(*) FILTER (WHERE daypart = 5) AS BIGINT) AS click_hour_05,
+       CAST(count(*) FILTER (WHERE daypart = 6) AS BIGINT) AS click_hour_06,
+       count(*) FILTER (WHERE daypart = 1) / count(*) AS per_hour_click01,
+       count(*) FILTER (WHERE daypart = 2) / count(*) AS per_hour_click02,
+       count(*) FILTER (WHERE daypart = 3) / count(*) AS per_hour_click03,
+       count(*) FILTER (WHERE daypart = 4) / count(*) AS per_hour_click04,
+       count(*) FILTER (WHERE daypart = 5) / count(*) AS per_hour_click05,
+       count(*) FILTER (WHERE daypart = 6) / count(*) AS per_hour_click06
+FROM h GROUP BY uid
+),
+m AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 12) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-12-01 00:00:00'
+),
+m AS (SELECT uid, slot, count(*) AS n FROM h GROUP BY uid, slot)
+SELECT uid, CAST(max(n) AS BIGINT) AS click_month_max, CAST(min(n) AS BIGINT) AS click_month_min,
+       CAST(avg(n) AS DOUBLE) AS click_month_mean, CAST(median(n) AS DOUBLE) AS click_month_median,
+       coalesce(stddev_samp(n), 0.0) AS click_month_std, CAST(count(*) AS BIGINT) AS click_month_count,
+       CAST(sum(n) AS BIGINT) AS click_month_sum
+FROM m GROUP BY uid
+),
+c AS (
+WITH h AS (
+    SELECT uid, click_time, pid, param,
+           CAST(floor((floor(epoch(TIMESTAMP '2016-12-01 00:00:00' - click_time) / 86400) + 3) / 7.0) AS INTEGER) AS week,
+           (year(click_time) * 12 + month(click_time)) - (2016 * 12 + 12) + 4 AS slot,
+           CASE WHEN hour(click_time) BETWEEN 8 AND 11 THEN 1 WHEN hour(click_time) BETWEEN 12 AND 15 THEN 2
+                WHEN hour(click_time) BETWEEN 16 AND 19 THEN 3 WHEN hour(click_time) BETWEEN 20 AND 23 THEN 4
+                WHEN hour(click_time) BETWEEN 4 AND 7 THEN 5 ELSE 6 END AS daypart
+    FROM t_click
+    WHERE uid IS NOT NULL AND click_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND click_time < TIMESTAMP '2016-12-01 00:00:00'
+),
+g AS (SELECT uid, min(week) AS wmin, max(week) AS wmax, count(DISTINCT week) AS n FROM h GROUP BY uid),
+c AS (SELECT uid, wmin, CASE WHEN n >= 2 THEN (wmax - wmin) / (n - 1.0) ELSE CAST(13 - wmin AS DOUBLE) END AS gap FROM g)
+SELECT uid, CAST(wmin AS INTEGER) AS last_click_interval, 13 AS per_click_interval,
+       gap AS per_interval, gap - wmin AS exceed_interval
+FROM c
+)
+SELECT s.uid, s."interval_weight", s."pid_1", s."pid_2", s."pid_3", s."pid_4", s."pid_5", s."pid_6", s."pid_7", s."pid_8", s."pid_9", s."pid_10", s."param_1", s."param_2", s."param_3", s."param_4", s."param_5", s."param_6", s."param_7", s."param_8", s."param_9", s."param_10", s."param_11", s."param_12", s."param_13", s."param_14", s."param_15", s."param_16", s."param_17", s."param_18", s."param_19", s."param_20", s."param_21", s."param_22", s."param_23", s."param_24", s."param_25", s."param_26", s."param_27", s."param_28", s."param_29", s."param_30", s."param_31", s."param_32", s."param_33", s."param_34", s."param_35", s."param_36", s."param_37", s."param_38", s."param_39", s."param_40", s."param_41", s."param_42", s."param_43", s."param_44", s."param_45", s."param_46", s."param_47", s."param_48", d."click_hour_01", d."click_hour_02", d."click_hour_03", d."click_hour_04", d."click_hour_05", d."click_hour_06", d."per_hour_click01", d."per_hour_click02", d."per_hour_click03", d."per_hour_click04", d."per_hour_click05", d."per_hour_click06", m."click_month_max", m."click_month_min", m."click_month_mean", m."click_month_median", m."click_month_std", m."click_month_count", m."click_month_sum", c."last_click_interval", c."per_click_interval", c."per_interval", c."exceed_interval"
+FROM s JOIN d USING (uid) JOIN m USING (uid) JOIN c USING (uid)
+),
+of AS (
+WITH w AS (
+WITH h AS (
+    SELECT uid, buy_time, qty,
+           coalesce(CASE WHEN price IS NULL OR isnan(price) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, price) - 1, 0) AS BIGINT) END, 0) AS p,
+           coalesce(CASE WHEN discount IS NULL OR isnan(discount) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, discount) - 1, 0) AS BIGINT) END, 0) AS d,
+           CAST(floor(((DATE '2016-12-01' - buy_time) + 3) / 7.0) AS INTEGER) AS week,
+           (year(buy_time) * 12 + month(buy_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_order
+    WHERE uid IS NOT NULL AND buy_time >= DATE '2016-09-01' AND buy_time < DATE '2016-12-01'
+), o AS (SELECT *, greatest(p * qty - d, 0) AS pay, 1.0 / (1 + week) AS weight FROM h)
+SELECT uid, sum(weight) AS buy_weight, sum(weight * pay) AS real_buy_weight,
+       CAST(sum(pay) AS BIGINT) AS real_pay,
+       coalesce(CAST(sum(d) AS DOUBLE) / nullif(CAST(sum(d) + sum(pay) AS DOUBLE), 0), 0.0) AS discount_ratio
+FROM o GROUP BY uid
+),
+m AS (
+WITH h AS (
+    SELECT uid, buy_time, qty,
+           coalesce(CASE WHEN price IS NULL OR isnan(price) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, price) - 1, 0) AS BIGINT) END, 0) AS p,
+           coalesce(CASE WHEN discount IS NULL OR isnan(discount) THEN NULL
+                         ELSE TRY_CAST(round_even(pow(5.0, discount) - 1, 0) AS BIGINT) END, 0) AS d,
+           CAST(floor(((DATE '2016-12-01' - buy_time) + 3) / 7.0) AS INTEGER) AS week,
+           (year(buy_time) * 12 + month(buy_time)) - (2016 * 12 + 12) + 4 AS slot
+    FROM t_order
+    WHERE uid IS NOT NULL AND buy_time >= DATE '2016-09-01' AND buy_time < DATE '2016-12-01'
+), o AS (SELECT *, greatest(p * qty - d, 0) AS pay, 1.0 / (1 + week) AS weight FROM h),
+m AS (SELECT uid, slot, sum(pay) AS total FROM o GROUP BY uid, slot)
+SELECT uid, CAST(min(total) AS BIGINT) AS real_pay_min, CAST(max(total) AS BIGINT) AS real_pay_max,
+       CAST(avg(total) AS DOUBLE) AS real_pay_mean, coalesce(stddev_samp(total), 0.0) AS real_pay_std,
+       CAST(median(total) AS DOUBLE) AS real_pay_median, CAST(count(*) AS BIGINT) AS real_pay_count
+FROM m GROUP BY uid
+)
+SELECT w.uid, w."buy_weight", w."real_buy_weight", w."real_pay", w."discount_ratio", m."real_pay_min", m."real_pay_max", m."real_pay_mean", m."real_pay_std", m."real_pay_median", m."real_pay_count"
+FROM w JOIN m USING (uid)
+)
+SELECT uf.*, lf.* EXCLUDE (uid), wf.* EXCLUDE (uid), cf.* EXCLUDE (uid), of.* EXCLUDE (uid)
+FROM uf LEFT JOIN lf USING (uid) LEFT JOIN wf USING (uid) LEFT JOIN cf USING (uid) LEFT JOIN of USING (uid)
+) f
+),
+lab AS (
+    SELECT CAST(date_trunc('month', loan_time) AS DATE) AS cutoff, uid, ln(1 + sum(a)) / ln(5) AS label
+    FROM (SELECT uid, loan_time, CASE WHEN loan_amount IS NULL OR isnan(loan_amount) THEN NULL
+                 ELSE TRY_CAST(round_even(pow(5.0, loan_amount) - 1, 0) AS BIGINT) END AS a FROM t_loan)
+    WHERE uid IS NOT NULL AND a IS NOT NULL AND loan_time >= TIMESTAMP '2016-09-01 00:00:00'
+      AND loan_time < TIMESTAMP '2017-01-01 00:00:00'
+    GROUP BY 1, 2
+)
+SELECT feats.*, coalesce(lab.label, 0.0) AS label FROM feats LEFT JOIN lab USING (cutoff, uid)
