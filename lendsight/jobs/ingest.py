@@ -2,7 +2,7 @@
 
 Accepted rows and the quarantine go below the session's checkpoint folder;
 each job returns the stored accepted rows. Event logs are stored partitioned
-by year and month so history reads prune whole folders.
+by year and month, so readers that filter on those columns skip whole folders.
 """
 
 from __future__ import annotations
