@@ -30,8 +30,8 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
     schema = SCHEMAS[table]
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        return reader.csv(path, header=True, enforceSchema=False,
-                          timestampNTZFormat="yyyy-MM-dd HH:mm:ss", dateFormat="yyyy-MM-dd")
+        return (reader.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+                .csv(path, header=True, enforceSchema=False, dateFormat="yyyy-MM-dd"))
     return reader.format(fmt).load(path)
 
 
