@@ -260,7 +260,7 @@ def loan_window_features(loans: DataFrame, snaps: Snapshots, edges: Sequence[int
         F.count(F.lit(1)).cast("double").alias("count"), F.sum("amount").cast("double").alias("sum"),
         F.median("amount").alias("median"))
     wide = long.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("band") == hi, F.col(stat))).alias(f"{prefix}_{hi}_{stat}")
+        F.expr(f"max(CASE WHEN band = {int(hi)} THEN `{stat}` END) AS `{prefix}_{hi}_{stat}`")
         for hi in edges[1:] for stat in BAND_STATS])
     return with_cutoff(wide.na.fill(0.0), snaps)
 
@@ -299,20 +299,21 @@ def click_summary(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAUL
     months = _months(snaps)
     keys = snapshot_keys(snaps)
     h = history_clicks(clicks, snaps)
+    # Long generated lists are written as SQL expressions: one parse each.
     part = h.groupBy(*keys, "slot", "week").agg(
         F.count(F.lit(1)).alias("n"),
-        *[count_where(F.col("daypart") == d).alias(f"dp{d}") for d in DAYPARTS],
-        *[count_where(F.col("pid") == v).alias(f"pid{v}") for v in domains.pid],
-        *[count_where(F.col("param") == v).alias(f"param{v}") for v in domains.param])
+        *[F.expr(f"count_if(daypart = {d}) AS dp{d}") for d in DAYPARTS],
+        *[F.expr(f"count_if(pid = {int(v)}) AS pid{v}") for v in domains.pid],
+        *[F.expr(f"count_if(param = {int(v)}) AS param{v}") for v in domains.param])
     out = part.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.sum(F.col("n") / (F.lit(1.0) + F.col("week"))).alias("interval_weight"),
         F.min("week").alias("wk_min"), F.max("week").alias("wk_max"),
         distinct_weeks(F.col("week"), months).alias("weeks"),
         slot_totals(F.col("n"), F.col("slot"), months).alias("month_counts"),
-        *[F.sum(f"dp{d}").alias(f"dp{d}") for d in DAYPARTS],
-        *[F.sum(f"pid{v}").alias(f"pid{v}") for v in domains.pid],
-        *[F.sum(f"param{v}").alias(f"param{v}") for v in domains.param],
+        *[F.expr(f"sum(dp{d}) AS dp{d}") for d in DAYPARTS],
+        *[F.expr(f"sum(pid{v}) AS pid{v}") for v in domains.pid],
+        *[F.expr(f"sum(param{v}) AS param{v}") for v in domains.param],
     ).withColumn("mstats", array_stats(F.col("month_counts")))
     return with_cutoff(out, snaps)
 
@@ -322,13 +323,13 @@ def _click_columns(domains: Domains, as_written: bool = False) -> dict:
     st = F.col("mstats")
     cols = {"interval_weight": F.col("interval_weight")}
     for v in domains.pid:
-        cols[f"pid_{v}"] = F.col(f"pid{v}") / (n + F.lit(1.0))
+        cols[f"pid_{v}"] = F.expr(f"pid{v} / (n + 1.0D)")
     for v in domains.param:
-        cols[f"param_{v}"] = F.col(f"param{v}") / (n + F.lit(1.0))
+        cols[f"param_{v}"] = F.expr(f"param{v} / (n + 1.0D)")
     for d in DAYPARTS:
         cols[f"click_hour_0{d}"] = F.col(f"dp{d}")
     for d in DAYPARTS:
-        cols[f"per_hour_click0{d}"] = F.col(f"dp{d}") / n
+        cols[f"per_hour_click0{d}"] = F.expr(f"dp{d} / n")
     cols["click_month_max"] = st["max"]
     cols["click_month_min"] = st["min"]
     cols["click_month_mean"] = st["mean"]

@@ -10,12 +10,25 @@ import pandas as pd
 TABLES = ("t_user", "t_loan", "t_click", "t_order", "t_loan_sum")
 
 
-def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
+DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "DATE": "date",
+                 "TIMESTAMP": "timestamp_ntz", "VARCHAR": "string"}
+
+
+def _connect(data_dir: str):
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con
+
+
+def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
+    return _connect(data_dir).execute(sql).df()
+
+
+def sql_types(sql: str, data_dir: str) -> list:
+    rel = _connect(data_dir).sql(sql)
+    return [DUCK_TO_SPARK.get(str(t), str(t)) for t in rel.types]
 
 
 def _norm(v):
@@ -48,6 +61,8 @@ def assert_same(spark_df, sql: str, data_dir: str, rel=1e-9, abs_tol=1e-6):
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     cols = list(got.columns)
+    spark_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert spark_types == sql_types(sql, data_dir), list(zip(cols, spark_types, sql_types(sql, data_dir)))
     g, e = rows_of(got, cols), rows_of(expected, cols)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
     for i, (a, b) in enumerate(zip(g, e)):
