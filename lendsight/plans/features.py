@@ -28,7 +28,7 @@ from lendsight.functions.scalar import (
     age_days, age_weeks, array_stats, daypart, decode_amount, decode_or_zero, mask_amount,
     month_start, net_payment, recency_weight,
 )
-from lendsight.operators.aggregates import cadence, count_where, slot_totals
+from lendsight.operators.aggregates import cadence, slot_totals
 from lendsight.operators.transforms import attach_features, one_hot
 from lendsight.snapshot import (
     CUTOFF, Snapshot, Snapshots, as_snapshots, cutoff_expr, month_slot, snapshot_keys, tag_history, ts_literal,
@@ -118,8 +118,8 @@ def _loan_partials(usable: DataFrame, months: int, keys) -> DataFrame:
         F.sum(repay).alias("repay"),
         F.min("week").alias("wk_min"), F.max("week").alias("wk_max"),
         F.max("amount").alias("amt_max"),
-        *[count_where(F.col("daypart") == d).alias(f"dp{d}") for d in DAYPARTS],
-        *[count_where(F.col("plannum") == p).alias(f"pl{p}") for p in PLAN_VALUES],
+        *[F.expr(f"count_if(daypart = {d}) AS dp{d}") for d in DAYPARTS],
+        *[F.expr(f"count_if(plannum = {int(p)}) AS pl{p}") for p in PLAN_VALUES],
     )
 
 
@@ -139,8 +139,8 @@ def loan_summary(loans: DataFrame, snaps: Snapshots) -> DataFrame:
         F.min("wk_min").alias("wk_min"), F.max("wk_max").alias("wk_max"),
         F.max("amt_max").alias("amt_max"),
         slot_totals(F.col("amount"), F.col("slot"), months).alias("month_totals"),
-        *[F.sum(f"dp{d}").alias(f"dp{d}") for d in DAYPARTS],
-        *[F.sum(f"pl{p}").alias(f"pl{p}") for p in PLAN_VALUES],
+        *[F.expr(f"sum(dp{d}) AS dp{d}") for d in DAYPARTS],
+        *[F.expr(f"sum(pl{p}) AS pl{p}") for p in PLAN_VALUES],
     )
     return with_cutoff(agg.withColumn("mstats", array_stats(F.col("month_totals"))), snaps)
 
