@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,20 +26,21 @@ def build_session(master: str | None = None, app: str = "lendsight", shuffle_par
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and stored tables.
 
-    On a cluster this setting names storage every executor can reach. Only
-    when it is unset (a local session) is a fresh local folder made and
-    registered.
+    ``spark.checkpoint.dir`` names it, or else the folder registered with
+    ``SparkContext.setCheckpointDir``. Executors must all reach it, so no local
+    folder is ever made in its place: without either setting this raises.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="lendsight-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root
+    root = sc.getCheckpointDir()
+    if root is None:
+        raise ValueError("No shared folder for stored results: set spark.checkpoint.dir to one that every executor can reach")
     return root
 
 
