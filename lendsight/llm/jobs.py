@@ -7,7 +7,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_dedup, simhash
+from lendsight.llm import exact_dedup, pii, secrets, simhash
+from lendsight.llm.spans import written
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are chained by links of at most four bits."""
     found = simhash.near_duplicates(_table(spark, data_dir, "documents"), shingle=4, distance=4)
     return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of e-mail and IP addresses, card and phone numbers in every document."""
+    found = pii.find_personal_data(_table(spark, data_dir, "documents"))
+    return found.select(
+        F.col("id").alias("doc_id"), *(F.size(k).cast("long").alias(f"n_{k}") for k in pii.KINDS),
+        F.sha2(pii.span_text(), 256).alias("base_sha256"), pii.span_text("found").alias("spans"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of passwords, access keys and other secrets in every document."""
+    found = secrets.find_secrets(_table(spark, data_dir, "documents"))
+    base = ["assign", "access", "hex"]
+    return found.select(
+        F.col("id").alias("doc_id"), *(F.size(k).cast("long").alias(f"n_{k}") for k in base),
+        F.sha2(written(secrets.by_start(base)), 256).alias("base_sha256"), written(secrets.by_start(list(secrets.RULES))).alias("spans"))
