@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendsight.llm.common import BROADCAST_ROWS, drop_rejected, stored, text_key, text_or_empty
+from lendsight.llm.common import BROADCAST_ROWS, broadcast_if_small, drop_rejected, stored, text_key, text_or_empty
 
 #: The white space that does not count when texts are compared.
 BLANKS = " \t\n\x0b\f\r"
@@ -57,6 +57,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     first = F.min(F.struct((-F.col("chars")).alias("chars"), F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
     groups = (signed.where("shared").groupBy(F.col("sha256").alias("of")).agg(F.count("*").alias("n"), first)
               .where("n > 1"))
+    groups = broadcast_if_small(stored(groups, "text_groups"))
     out = signed.join(groups, F.col("shared") & (F.col("sha256") == F.col("of")), "left")
     return out.select("id", "text_key", "sha256",
                       F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("first.id")).alias("keep_id"),

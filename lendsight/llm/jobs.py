@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_dedup, pii, secrets, simhash
+from lendsight.llm import exact_dedup, licenses, pii, secrets, simhash
 from lendsight.llm.spans import written
 
 
@@ -42,3 +42,13 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         F.col("id").alias("doc_id"), *(F.size(k).cast("long").alias(f"n_{k}") for k in base),
         F.sha2(written(secrets.by_start(base)), 256).alias("base_sha256"), written(secrets.by_start(list(secrets.RULES))).alias("spans"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences every document names or carries a notice of, and where it names them."""
+    at = F.transform("named", lambda m: m["at"])
+    return licenses.find_licenses(_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("named", lambda m: m["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score")

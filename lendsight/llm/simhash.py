@@ -181,7 +181,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = stored(fps.join(roots, F.col("fp") == F.col("node"), "left")
                      .select("fp", "first", F.coalesce("root", "fp").alias("root")), "fingerprint_groups")
     best = grouped.groupBy("root").agg(F.min("first").alias("best"))
-    named = grouped.join(best, "root").select("fp", "best")
+    named = stored(grouped.join(best, "root").select("fp", "best"), "named_fingerprints")
     return rows.join(named, F.col("fingerprint") == F.col("fp")).select(
         "id", "text_key", "fingerprint", F.col("best.id").alias("component_id"), (F.col("best.row") == F.col("row")).alias("kept"))
 
