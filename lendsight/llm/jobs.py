@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_dedup, licenses, pii, secrets, simhash
+from lendsight.llm import exact_dedup, licenses, pii, secrets, simhash, toxicity
 from lendsight.llm.spans import written
 
 
@@ -52,3 +52,21 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(at).alias("first_word"), F.array_max(at).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(F.transform("named", lambda m: m["label"]))), ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"), "score")
+
+
+def _for_training(doc_id: str = "doc_id") -> Column:
+    """Three quarters of all ids; the rest is held out to measure models."""
+    return F.crc32(F.col(doc_id).cast("string")) % 4 != 2
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """The model for toxic texts, from labels that aren't held out."""
+    return toxicity.train(docs, labels.where(_for_training()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document; documents from 0.3 on count as toxic."""
+    docs = _table(spark, data_dir, "documents")
+    scored = toxicity.score_documents(docs, toxicity_model(docs, _table(spark, data_dir, "labels")))
+    return scored.select(F.col("id").alias("doc_id"), F.coalesce(~_for_training("id"), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -35,3 +35,10 @@ ODD = [
 def odd_docs(spark):
     df = spark.createDataFrame(ODD, "doc_id long, text string, source string")
     return df.selectExpr("*", "doc_id AS id", "1 AS n", "source AS kept", "2.0 AS row", "text AS text_key")
+
+
+@pytest.fixture(scope="session")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.environ["TEST_DATA_DIR"]
