@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_dedup, licenses, pii, secrets, simhash, toxicity
+from lendsight.llm import exact_dedup, licenses, packing, pii, secrets, simhash, toxicity
+from lendsight.llm.common import stored
 from lendsight.llm.spans import written
 
 
@@ -70,3 +73,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_documents(docs, toxicity_model(docs, _table(spark, data_dir, "labels")))
     return scored.select(F.col("id").alias("doc_id"), F.coalesce(~_for_training("id"), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int = 1024) -> DataFrame:
+    """Tokenize documents and place their pieces in training sequences; the vocabulary folder defaults to ``TOKENIZER_DIR``."""
+    vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text("utf-8")
+    pieces = stored(packing.token_pieces(docs, vocabulary, size), "token_pieces")
+    return packing.pack(pieces, size).select(
+        F.col("id").alias("doc_id"), "piece", "start", "length", F.col("crc32").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document goes in training sequences of 1024 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"))
