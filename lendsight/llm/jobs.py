@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_dedup, licenses, packing, pii, secrets, simhash, toxicity
+from lendsight.llm import exact_dedup, licenses, packing, piece_tokens, pii, secrets, simhash, toxicity
 from lendsight.llm.common import stored
 from lendsight.llm.spans import written
 
@@ -86,3 +86,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, size: int
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document goes in training sequences of 1024 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"))
+
+
+def piece_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them; the vocabulary lies in ``TOKENIZER_DIR``."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    found = piece_tokens.encode_documents(_table(spark, data_dir, "documents"), model, ("n_tokens", "ids_sha256", "text_sha256"))
+    return found.select(F.col("id").alias("doc_id"), "n_tokens", "ids_sha256", F.col("text_sha256").alias("decoded_sha256"))
