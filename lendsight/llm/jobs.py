@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import exact_dedup, licenses, packing, piece_tokens, pii, secrets, simhash, toxicity
+from lendsight.llm import cover_tree, exact_dedup, licenses, packing, piece_tokens, pii, secrets, simhash, toxicity
 from lendsight.llm.common import stored
 from lendsight.llm.spans import written
 
@@ -93,3 +93,9 @@ def piece_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
     found = piece_tokens.encode_documents(_table(spark, data_dir, "documents"), model, ("n_tokens", "ids_sha256", "text_sha256"))
     return found.select(F.col("id").alias("doc_id"), "n_tokens", "ids_sha256", F.col("text_sha256").alias("decoded_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner product for every fiftieth one."""
+    found = cover_tree.top_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
