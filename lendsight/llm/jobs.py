@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import cover_tree, exact_dedup, licenses, packing, piece_tokens, pii, secrets, simhash, toxicity
+from lendsight.llm import cover_tree, exact_dedup, licenses, packing, piece_tokens, pii, repeats, secrets, simhash, toxicity
 from lendsight.llm.common import stored
 from lendsight.llm.spans import written
 
@@ -99,3 +99,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five embeddings with the largest inner product for every fiftieth one."""
     found = cover_tree.top_products(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has too, and how many sentences it lost."""
+    return repeats.cut_repeats(_table(spark, data_dir, "documents")).select("doc_id", "text", "cut_sentences")
