@@ -22,8 +22,8 @@ from sentencepiece import SentencePieceProcessor
 
 from lendsight.llm.common import text_key, text_or_empty
 
-#: Words that a worker remembers, some 100 MB; it then starts afresh.
-REMEMBERED = 400_000
+#: Words that a worker remembers, some 250 MB; it then starts afresh.
+REMEMBERED = 1_000_000
 
 #: A space as vocabularies write it.
 SPACE = "▁"
@@ -88,8 +88,8 @@ class PieceEncoder(dict):
                 ids.append(self.library.unk_id())
         return ids
 
-    def __missing__(self, word: str) -> list[int]:
-        self[word] = ids = self.merge(word)
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        self[word] = ids = tuple(self.merge(word))
         self.new.append(word)
         return ids
 
@@ -98,16 +98,15 @@ class PieceEncoder(dict):
         if len(self) > REMEMBERED:
             self.clear()
         words = [_WORDS.findall(self.library.normalize(t)) for t in texts]
-        for w in words:
-            for _ in map(self.__getitem__, w):
-                pass
+        ids = [list(chain.from_iterable(map(self.__getitem__, w))) for w in words]
+        wrong = False
         if self.new:
             skip = len(self.library.encode("\n"))  # a line break keeps a word from being taken for the start of a text
-            for word, ids in zip(self.new, self.library.encode(["\n" + w for w in self.new], num_threads=1)):
-                if self[word] != ids[skip:]:
-                    self[word] = ids[skip:]
+            for word, given in zip(self.new, self.library.encode(["\n" + w for w in self.new], num_threads=1)):
+                if self[word] != (right := tuple(given[skip:])):
+                    self[word], wrong = right, True
             self.new = []
-        return [list(chain.from_iterable(map(self.__getitem__, w))) for w in words]
+        return [list(chain.from_iterable(map(self.__getitem__, w))) for w in words] if wrong else ids
 
 
 @lru_cache(1)
