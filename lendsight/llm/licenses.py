@@ -45,13 +45,12 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
-def _rare_words(rows: DataFrame, max_share: float) -> DataFrame:
+def _rare_words(scanned: DataFrame, max_share: float) -> DataFrame:
     """The index: ``word``, ``notice``, ``place`` and its ``bit`` for words of the notices in at most ``max_share`` of all texts."""
     listed = [(w, n, i, 1 << i) for n, (_, notice, _) in enumerate(NOTICES) for i, w in enumerate(notice.split())]
-    known = F.array(*map(F.lit, sorted({w for w, *_ in listed})))
-    seen = rows.select(F.explode(F.array_intersect(known, words(F.col("text")))).alias("word")).groupBy("word").count()
-    places = rows.sparkSession.createDataFrame(listed, "word string, notice int, place int, bit long")
-    most = max_share * rows.count()
+    seen = scanned.select(F.explode("known").alias("word")).groupBy("word").count()
+    places = scanned.sparkSession.createDataFrame(listed, "word string, notice int, place int, bit long")
+    most = max_share * scanned.count()
     return places.join(F.broadcast(seen), "word").where(F.col("count") <= most).select("word", "notice", "place", "bit")
 
 
@@ -89,7 +88,16 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts have it. Null texts count as empty.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), text_or_empty(f"`{text_col}`").alias("text"))
-    index = F.broadcast(stored(_rare_words(rows, max_share), "rare_license_words"))
+    low = F.lower("text")
+    phrases = F.array_compact(F.array(*(F.when(_has_phrase(low, phrase), n) for n, (_, _, phrase) in enumerate(NOTICES))))
+    known = F.array(*map(F.lit, sorted({w for _, notice, _ in NOTICES for w in notice.split()})))
+    none = F.array().cast("array<struct<at:bigint,label:string>>")
+    scanned = rows.withColumn("words", words(F.col("text"))).select(
+        "id", text_key("text").alias("text_key"), F.size("words").cast("long").alias("n_words"), phrases.alias("phrases"),
+        F.when(low.contains("license"), _named(F.col("words"))).otherwise(none).alias("named"),
+        F.array_intersect(known, "words").alias("known"))
+    scanned = stored(scanned, "license_words")
+    index = F.broadcast(stored(_rare_words(scanned, max_share), "rare_license_words"))
     rare = sorted({r.word for r in index.select("word").distinct().collect()})
     each = rows.select("id", text_key("text").alias("text_key"), F.posexplode(words(F.col("text"))).alias("at", "word"))
     placed = (each.where(F.col("word").isin(rare)).join(index, "word")
@@ -99,13 +107,6 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .groupBy("id", "text_key").agg(F.collect_set(F.struct("notice", "m")).alias("notices")))
     best = stored(best, "placed_notices").withColumnsRenamed({"id": "of_id", "text_key": "of_key"})
 
-    low = F.lower("text")
-    phrases = F.array_compact(F.array(*(F.when(_has_phrase(low, phrase), n) for n, (_, _, phrase) in enumerate(NOTICES))))
-    found = words(F.col("text"))
-    none = F.array().cast("array<struct<at:bigint,label:string>>")
-    scanned = rows.withColumn("words", found).select(
-        "id", text_key("text").alias("text_key"), F.size("words").cast("long").alias("n_words"), phrases.alias("phrases"),
-        F.when(low.contains("license"), _named(F.col("words"))).otherwise(none).alias("named"))
     out = scanned.join(broadcast_if_small(best), F.col("id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key")), "left")
     sure = F.filter(F.coalesce("notices", F.array().cast("array<struct<notice:int,m:int>>")), lambda n: F.array_contains("phrases", n["notice"]))
     label = F.array(*(F.lit(x) for x, _, _ in NOTICES))
