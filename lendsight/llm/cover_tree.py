@@ -20,7 +20,7 @@ from lendsight.llm.common import stored
 BLOCK = 1 << 16
 
 #: Nodes that a node splits into, and rows below which it doesn't.
-SPLIT, LEAF = 16, 64
+SPLIT, LEAF = 8, 512
 
 
 class Node(NamedTuple):
@@ -66,12 +66,15 @@ def dual_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, poi
     def compare(q: np.ndarray, p: np.ndarray) -> None:
         scores = queries[q] @ points[p].T
         scores[query_ids[q][:, None] == ids[p]] = -np.inf
-        some = scores.max(1) >= best[q, -1]
-        q, scores = q[some], scores[some]
-        all_scores = np.concatenate([best[q], scores], 1)
-        all_ids = np.concatenate([best_ids[q], np.broadcast_to(ids[p], scores.shape)], 1)
-        first = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
-        best[q], best_ids[q] = np.take_along_axis(all_scores, first, 1), np.take_along_axis(all_ids, first, 1)
+        least = np.partition(scores, -k, axis=1)[:, -k] if len(p) > k else np.full(len(q), -np.inf)
+        row, column = np.nonzero(scores >= np.maximum(best[q, -1], least)[:, None])
+        if row.size:
+            rows = np.concatenate([np.repeat(np.arange(len(q)), k), row])
+            values = np.concatenate([best[q].ravel(), scores[row, column]])
+            names = np.concatenate([best_ids[q].ravel(), ids[p[column]]])
+            order = np.lexsort((names, -values, rows))
+            first = order[np.searchsorted(rows[order], np.arange(len(q)))[:, None] + np.arange(k)]
+            best[q], best_ids[q] = values[first], names[first]
 
     todo = [(np.inf, build(queries), build(points))] if len(queries) and len(points) else []
     while todo:
@@ -83,8 +86,9 @@ def dual_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, poi
         elif q.children:
             todo += [(bound(c, p), c, p) for c in q.children]
         else:
-            for at in range(0, len(p.rows), 4096):
-                compare(q.rows, p.rows[at:at + 4096])
+            for of in range(0, len(q.rows), 1024):  # equal vectors can fill a leaf of any size
+                for at in range(0, len(p.rows), 4096):
+                    compare(q.rows[of:of + 1024], p.rows[at:at + 4096])
     return best_ids, best
 
 

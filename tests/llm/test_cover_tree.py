@@ -43,6 +43,17 @@ def test_children_cover_and_keep_apart():
     check(cover_tree.build(points))
 
 
+def test_deep_trees_find_the_same(monkeypatch):
+    monkeypatch.setattr(cover_tree, "LEAF", 4)
+    rng = np.random.default_rng(2)
+    points = np.floor(rng.normal(0, 30, (5, 6))[rng.integers(0, 5, 900)] + rng.normal(0, 3, (900, 6)))
+    ids = rng.permutation(900)
+    found, scores = cover_tree.dual_search(ids[:120], points[:120], ids, points, 5)
+    for q in range(120):
+        want = sorted((-float(points[q] @ p), i) for i, p in zip(ids, points) if i != ids[q])[:5]
+        assert [(-s, i) for s, i in zip(scores[q], found[q])] == want
+
+
 def test_few_rows(spark):
     df = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in cover_tree.top_products(df, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 131072)]
