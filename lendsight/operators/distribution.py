@@ -71,7 +71,7 @@ def kernel_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     stats = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx"), F.count(F.lit(1)).alias("n"),
                      F.stddev_samp("v").alias("s"))
     stats = stats.select("mn", "n", "s", ((F.col("mx") - F.col("mn")) / (points - 1)).alias("step"),
-                         (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
+                         F.when(F.col("s") > 0, F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"))
     mn, n, s, step, h = (F.col(f"_st.{c}") for c in ("mn", "n", "s", "step", "h"))
     rows = with_scalars(vals, stats).select(((mn - F.col("v")) / h).alias("u0"), (step / h).alias("du"))
     dens = rows.agg(*[F.sum(gaussian_kernel(F.col("u0") + F.col("du") * i)).alias(f"d{i}") for i in range(points)])
@@ -84,7 +84,8 @@ def kernel_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
 def normal_qq(df: DataFrame, col: str) -> DataFrame:
     """Sorted finite values against standard normal quantiles at Filliben's
     plotting positions, with the least-squares line of value on quantile and
-    the correlation: ``rank``, ``value``, ``quantile``, ``slope``, ``intercept``, ``r``."""
+    the correlation: ``rank``, ``value``, ``quantile``, ``slope``, ``intercept``, ``r``
+    (null when all values are equal)."""
     vals = df.select(F.col(col).cast("double").alias("value")).where(finite("value"))
     ranked = sorted_values(vals, "value")
     n = F.col("n").cast("double")
@@ -94,6 +95,7 @@ def normal_qq(df: DataFrame, col: str) -> DataFrame:
          .otherwise((i - 0.3175) / (n + 0.365)))
     pts = ranked.select("rank", "value", "n", normal_quantile(m).alias("quantile")).where(F.col("n") >= 2)
     fit = pts.agg(F.regr_slope("value", "quantile").alias("slope"),
-                  F.regr_intercept("value", "quantile").alias("intercept"), F.corr("value", "quantile").alias("r"))
+                  F.regr_intercept("value", "quantile").alias("intercept"),
+                  F.try_divide(F.covar_pop("value", "quantile"), F.stddev_pop("value") * F.stddev_pop("quantile")).alias("r"))
     return with_scalars(pts, fit).select("rank", "value", "quantile", *[F.col(f"_st.{c}").alias(c)
                                                                         for c in ("slope", "intercept", "r")])

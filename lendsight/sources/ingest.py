@@ -87,5 +87,5 @@ def store(accepted: DataFrame, rejected: DataFrame, out: str, partition_cols=())
         w = w.partitionBy(*partition_cols)
     w.parquet(acc_path)
     rejected.write.mode("errorifexists").parquet(rej_path)
-    stored = spark.read.parquet(acc_path).select(*accepted.columns)
-    return stored, spark.read.parquet(rej_path)
+    stored = spark.read.schema(accepted.schema).parquet(acc_path).select(*accepted.columns)
+    return stored, spark.read.schema(rejected.schema).parquet(rej_path)
