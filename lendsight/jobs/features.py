@@ -166,8 +166,8 @@ def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_feature_snapshots(spark: SparkSession, data_dir: str,
                                first=dt.date(2016, 9, 1), last=dt.date(2016, 12, 1)) -> DataFrame:
-    """Feature rows for each monthly cutoff from September to December 2016 with
-    the masked total of the following month's loans as label."""
+    """Feature rows for each monthly cutoff from September to December 2016 with the masked
+    total borrowed in the month that follows; null for December, which the logs don't cover."""
     return ft.backtest_snapshots(load_tables(spark, data_dir), monthly_cutoffs(first, last))
 
 

@@ -488,17 +488,23 @@ def scoring_table(tables, snap: Snapshot = Snapshot(SCORE_CUTOFF), domains: Doma
     return feature_table(tables, snap, domains).drop(CUTOFF)
 
 
-def backtest_snapshots(tables, snaps: Sequence[Snapshot], domains: Domains = DEFAULT_DOMAINS) -> DataFrame:
-    """Feature rows for every user at every cutoff plus the next-month label
-    (masked total of that month's decoded loans, 0 without loans).
+def backtest_snapshots(tables, snaps: Sequence[Snapshot], domains: Domains = DEFAULT_DOMAINS,
+                       totals_month=TRAIN_CUTOFF) -> DataFrame:
+    """Feature rows for every user at every cutoff plus the next-month label.
+
+    The label of ``totals_month`` is the lender's own total, earlier ones are the
+    masked total of that month's decoded loans; users without either have 0.
+    Later months aren't over yet, so their label is null.
 
     One scan per log serves all cutoffs: each event is tagged with the
     snapshots whose history holds it.
     """
     feats = feature_table(tables, snaps, domains)
-    labels = next_month_labels(tables.loans, snaps)
-    return (feats.join(labels, KEYS, "left")
-            .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0))))
+    month = F.lit(totals_month)
+    logged = next_month_labels(tables.loans, snaps).where(F.col(CUTOFF) < month)
+    totals = target_labels(tables.loan_sums).select(month.alias(CUTOFF), KEY, "label")
+    return (feats.join(logged.unionByName(totals), KEYS, "left")
+            .withColumn("label", F.when(F.col(CUTOFF) <= month, F.coalesce(F.col("label"), F.lit(0.0)))))
 
 
 # ---------------------------------------------------------------- monthly activity

@@ -1,9 +1,12 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from lendsight.operators.distribution import kernel_density, normal_qq
+from lendsight.plans.features import backtest_snapshots
 from lendsight.plans.model import stopping_round
+from lendsight.snapshot import Snapshot
 from lendsight.sources import ingest
 
 
@@ -25,3 +28,13 @@ def test_storing_without_an_accepted_row(spark, tmp_path):
     rows = spark.range(3).withColumn("month", F.lit(8))
     accepted, rejected = ingest.store(rows.limit(0), rows, os.path.join(tmp_path, "out"), ["month"])
     assert accepted.count() == 0 and accepted.columns == ["id", "month"] and rejected.count() == 3
+
+
+def test_backtest_labels(golden):
+    snaps = [Snapshot(dt.date(2016, m, 1)) for m in (10, 11, 12)]
+    rows = backtest_snapshots(golden, snaps).select("cutoff", "uid", "label").collect()
+    label = {(r.cutoff.month, r.uid): r.label for r in rows}
+    assert len(rows) == len(label) == 12
+    assert label[11, 1] == 4.0 and label[11, 4] == 5.0 and label[11, 2] == 0.0  # the lender's totals
+    assert label[10, 1] > 5.0 and label[10, 4] == 0.0  # from the loan log
+    assert all(label[12, u] is None for u in (1, 2, 3, 4))
