@@ -9,6 +9,7 @@ from lendsight.functions.scalar import month_start
 from lendsight.operators import distribution as dist
 from lendsight.operators.ranking import sorted_values, top_entities, value_counts
 from lendsight.operators.transforms import outliers
+from lendsight.plans import lending
 from lendsight.plans import profiling as pf
 from lendsight.sources.tables import TABLE_NAMES, load_tables
 
@@ -186,3 +187,25 @@ def borrower_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly clickers, buyers and borrowers and their overlaps."""
     t = load_tables(spark, data_dir)
     return pf.borrower_funnel(t.loans, t.clicks, t.orders)
+
+
+def credit_limit_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per initial credit limit and their running total."""
+    return lending.credit_limit_distribution(load_tables(spark, data_dir).users)
+
+
+def loans_by_last_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans, borrowers and amount per page viewed last before the loan."""
+    t = load_tables(spark, data_dir)
+    return lending.loans_by_last_page(t.loans, t.clicks)
+
+
+def repayment_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money lent, instalments due and balance outstanding per calendar month."""
+    return lending.repayment_calendar(load_tables(spark, data_dir).loans)
+
+
+def reconciliation_diff_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between November totals and the loan log, masked and decoded, in ten bins each."""
+    t = load_tables(spark, data_dir)
+    return pf.reconciliation_differences(t.loans, t.loan_sums)

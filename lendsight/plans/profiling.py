@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendsight.functions.scalar import decode_amount, month_start
+from lendsight.operators.distribution import histogram
 from lendsight.operators.ranking import exact_quantiles
 from lendsight.sources.schemas import TIME_COLUMNS
 from lendsight.snapshot import ts_literal
@@ -221,10 +222,26 @@ def reconcile_month(loans: DataFrame, loan_sums: DataFrame, month: dt.date = dt.
             .select("uid", "loan_total", "loan_sum", (F.col("loan_sum") - F.col("loan_total")).alias("diff")))
 
 
+def reconciliation_differences(loans: DataFrame, loan_sums: DataFrame, month: dt.date = dt.date(2016, 11, 1),
+                               bins: int = 10) -> DataFrame:
+    """Histograms of monthly total minus logged loans per borrower, once on the
+    stored masked values and once decoded; only decoded amounts add up."""
+    logged = (_month_loans(loans, month).select("uid", "loan_amount", decode_amount("loan_amount").alias("a"))
+              .where(F.col("a").isNotNull()).groupBy("uid")
+              .agg(F.sum("loan_amount").alias("masked"), F.sum("a").alias("decoded")))
+    totals = loan_sums.where(F.col("month") == month.month).select(
+        "uid", "loan_sum", decode_amount("loan_sum").alias("total")).where(F.col("total").isNotNull())
+    diffs = logged.join(totals, "uid").select(
+        (F.col("loan_sum") - F.col("masked")).alias("masked"), (F.col("total") - F.col("decoded")).alias("decoded"))
+    masked, decoded = (histogram(diffs, unit, bins).select(F.lit(unit).alias("unit"), "*")
+                       for unit in ("masked", "decoded"))
+    return masked.unionByName(decoded)
+
+
 def mask_base_search(loans: DataFrame, loan_sums: DataFrame, bases: Sequence[int] = tuple(range(2, 11)),
                      month: dt.date = dt.date(2016, 11, 1)) -> DataFrame:
-    """Rank candidate masking bases by the mean absolute difference between
-    decoded monthly loans and decoded monthly totals (rank 1 is best)."""
+    """Rank candidate masking bases by the share of borrowers whose decoded loans
+    add up exactly to their decoded monthly total (rank 1 is best)."""
     spark = loans.sparkSession
     base_arr = F.array(*[F.lit(int(b)) for b in bases])
     detail = (_month_loans(loans, month).select("uid", F.explode(base_arr).alias("base"), "loan_amount")
@@ -235,9 +252,9 @@ def mask_base_search(loans: DataFrame, loan_sums: DataFrame, bases: Sequence[int
               .where(F.col("lab").isNotNull()))
     errs = (detail.join(labels, ["base", "uid"])
             .groupBy("base").agg(F.count(F.lit(1)).alias("users"),
+                                 F.count_if(F.col("lab") == F.col("total")).alias("exact_users"),
                                  F.avg(F.abs(F.col("lab") - F.col("total")).cast("double")).alias("mean_abs_diff")))
     spine = spark.createDataFrame([(int(b),) for b in bases], "base int")
-    w = Window.orderBy(F.col("mean_abs_diff").asc_nulls_last(), F.col("base"))
-    return (spine.join(F.broadcast(errs), "base", "left")
-            .select("base", F.coalesce(F.col("users"), F.lit(0).cast("long")).alias("users"), "mean_abs_diff")
-            .withColumn("rank", F.row_number().over(w)))
+    w = Window.orderBy(F.try_divide("exact_users", "users").desc_nulls_last(), F.col("base"))
+    return (spine.join(F.broadcast(errs), "base", "left").na.fill(0, ["users", "exact_users"])
+            .select("base", "users", "exact_users", "mean_abs_diff").withColumn("rank", F.row_number().over(w)))
