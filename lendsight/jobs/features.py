@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendsight.plans import features as ft
 from lendsight.snapshot import CUTOFF, Snapshot, monthly_cutoffs
+from lendsight.sources.stored import store, stored_or, stored_path
 from lendsight.sources.tables import load_tables
 
 TRAIN = ft.TRAIN_CUTOFF
@@ -154,14 +156,37 @@ def category_domains(spark: SparkSession, data_dir: str, cutoff=TRAIN) -> DataFr
     return ft.learn_domains(load_tables(spark, data_dir), _snap(cutoff))
 
 
+def learned_domains(spark: SparkSession, data_dir: str) -> ft.Domains:
+    """Category codes that get feature columns: the known ones and those seen in the training history.
+
+    The learned list is stored, so that training and scoring tables get the same columns.
+    """
+    path = stored_path(spark, data_dir, "category_domains")
+    return ft.domains_from_table(stored_or(spark, path, lambda: store(category_domains(spark, data_dir), path)))
+
+
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user with all feature blocks as of 2016-11-01 and the masked label."""
-    return ft.training_table(load_tables(spark, data_dir))
+    """Every user with all feature blocks as of 2016-11-01 and the masked label, stored for modelling."""
+    table = ft.training_table(load_tables(spark, data_dir), domains=learned_domains(spark, data_dir))
+    return store(table, stored_path(spark, data_dir, "training_table", ft.FEATURE_FORMAT))
 
 
 def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user with the training feature columns as of 2016-12-01, no label."""
-    return ft.scoring_table(load_tables(spark, data_dir))
+    """Every user with the training feature columns as of 2016-12-01, no label, stored for prediction."""
+    table = ft.scoring_table(load_tables(spark, data_dir), domains=learned_domains(spark, data_dir))
+    return store(table, stored_path(spark, data_dir, "scoring_table", ft.FEATURE_FORMAT))
+
+
+def stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table last stored for these source files; built if there is none."""
+    return stored_or(spark, stored_path(spark, data_dir, "training_table", ft.FEATURE_FORMAT),
+                     lambda: training_table(spark, data_dir))
+
+
+def stored_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring table last stored for these source files; built if there is none."""
+    return stored_or(spark, stored_path(spark, data_dir, "scoring_table", ft.FEATURE_FORMAT),
+                     lambda: scoring_table(spark, data_dir))
 
 
 def backtest_feature_snapshots(spark: SparkSession, data_dir: str,
@@ -195,6 +220,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     from lendsight.plans.drift import feature_drift as drift
     from lendsight.plans.model import feature_columns
 
-    t = load_tables(spark, data_dir)
-    both = ft.feature_table(t, [Snapshot(ft.TRAIN_CUTOFF), Snapshot(ft.SCORE_CUTOFF)])
+    train = stored_training_table(spark, data_dir).drop("label").withColumn(CUTOFF, F.lit(ft.TRAIN_CUTOFF))
+    score = stored_scoring_table(spark, data_dir).withColumn(CUTOFF, F.lit(ft.SCORE_CUTOFF))
+    both = train.unionByName(score)
     return drift(both, feature_columns(both), ft.TRAIN_CUTOFF, ft.SCORE_CUTOFF)

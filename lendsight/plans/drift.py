@@ -1,6 +1,6 @@
 """Feature drift between two snapshots of the feature table.
 
-Both snapshots come from one multi-cutoff feature table (one scan per log).
+Pass a stored table: three aggregates read it, each combined before its shuffle.
 Features are turned into long rows ``(feature, cutoff, value)`` as the model
 sees them (nulls as 0), and per feature the report gives each snapshot's
 null share, mean and deviation, and the population stability index (PSI)
@@ -14,7 +14,6 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendsight.session import checkpoint_root
 from lendsight.snapshot import CUTOFF
 
 PSI_FLOOR = 1e-4
@@ -27,9 +26,6 @@ def feature_drift(table: DataFrame, features: Sequence[str], baseline, current,
     long = (table.where(F.col(CUTOFF).isin(baseline, current))
             .select(F.col(CUTOFF), entries.alias("e")).select(CUTOFF, "e.feature", "e.raw")
             .withColumn("value", F.coalesce(F.when(~F.isnan("raw"), F.col("raw")), F.lit(0.0))))
-    # The long table feeds three aggregates; a reliable checkpoint computes it once.
-    checkpoint_root(table.sparkSession)
-    long = long.checkpoint(eager=True)
     is_ref = F.col(CUTOFF) == F.lit(baseline)
     probs = [i / bins for i in range(1, bins)]
     edges = long.where(is_ref).groupBy("feature").agg(F.percentile_approx("value", probs, 10000).alias("edges"))

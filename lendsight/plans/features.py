@@ -1,14 +1,10 @@
 """Point-in-time feature blocks.
 
 Each block turns one event log into one row per ``(cutoff, uid)`` for the
-entities with history in it. A block is two aggregates over a single scan:
-
-1. a *partial* level keyed by ``(cutoff, uid, slot)`` (history month), where
-   every additive quantity is summed; Spark combines it map-side, so a user
-   with a third of all rows leaves each task as a handful of rows;
-2. an *entity* level keyed by ``(cutoff, uid)`` that adds the partials up and
-   derives ratios, per-month statistics (from a short per-month array) and
-   cadence measures.
+entities with history in it. A block is one aggregate over a single scan:
+sums, conditional counts and a short array of monthly totals, from which
+ratios, monthly statistics and cadence measures are derived. Spark combines
+rows map-side, so a user with a third of all rows leaves each task as one row.
 
 Sub-blocks (for example only the daypart shares) are projections of the full
 block; Catalyst prunes the aggregate expressions they do not use.
@@ -54,8 +50,8 @@ CADENCE_HORIZON = 13
 
 @dataclass(frozen=True)
 class Domains:
-    """Value lists of the open category codes, fixed once so that training and
-    scoring tables get identical columns."""
+    """Value lists of the open category codes. The defaults are the codes known so far;
+    :func:`domains_from_table` adds those learned from a training history."""
 
     sex: Sequence[int] = (1, 2)
     pid: Sequence[int] = tuple(range(1, 11))
@@ -63,6 +59,8 @@ class Domains:
 
 
 DEFAULT_DOMAINS = Domains()
+# Raised when feature definitions change, so that tables stored before are not reused.
+FEATURE_FORMAT = 3
 
 
 def _months(snaps: Snapshots) -> int:
@@ -106,42 +104,26 @@ def usable_loans(loans: DataFrame, snaps: Snapshots) -> DataFrame:
             .withColumn("weight", recency_weight("week")))
 
 
-def _loan_partials(usable: DataFrame, months: int, keys) -> DataFrame:
+def loan_summary(loans: DataFrame, snaps: Snapshots) -> DataFrame:
+    """Entity-level loan aggregates per ``(cutoff, uid)``: totals, shares,
+    per-month totals array and cadence inputs. The basis of every loan block."""
+    months = _months(snaps)
+    keys = snapshot_keys(snaps)
     repay = F.when(F.col("plannum") >= F.lit(months + 1) - F.col("slot"),
                    F.col("amount") / F.col("plannum")).otherwise(F.lit(0.0))
-    return usable.groupBy(*keys, "slot").agg(
+    agg = usable_loans(loans, snaps).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("amount").alias("amount"),
+        F.sum("amount").alias("loan_amount"),
         F.sum("plannum").cast("long").alias("plannum"),
-        F.sum("weight").alias("weight"),
-        F.sum(F.col("weight") * F.col("amount")).alias("wamount"),
+        F.sum("weight").alias("distanceTimeWeight"),
+        F.sum(F.col("weight") * F.col("amount")).alias("loan_weight"),
         F.sum(repay).alias("repay"),
         F.min("week").alias("wk_min"), F.max("week").alias("wk_max"),
         F.max("amount").alias("amt_max"),
+        slot_totals(F.col("amount"), F.col("slot"), months).alias("month_totals"),
         *[F.expr(f"count_if(daypart = {d}) AS dp{d}") for d in DAYPARTS],
         *[F.expr(f"count_if(plannum = {int(p)}) AS pl{p}") for p in PLAN_VALUES],
     )
-
-
-def loan_summary(loans: DataFrame, snaps: Snapshots) -> DataFrame:
-    """Entity-level loan aggregates per ``(cutoff, uid)``: totals, shares,
-    per-month totals array and cadence inputs. The basis of every loan block."""
-    months = _months(snaps)
-    keys = snapshot_keys(snaps)
-    part = _loan_partials(usable_loans(loans, snaps), months, keys)
-    agg = part.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        F.sum("amount").alias("loan_amount"),
-        F.sum("plannum").alias("plannum"),
-        F.sum("weight").alias("distanceTimeWeight"),
-        F.sum("wamount").alias("loan_weight"),
-        F.sum("repay").alias("repay"),
-        F.min("wk_min").alias("wk_min"), F.max("wk_max").alias("wk_max"),
-        F.max("amt_max").alias("amt_max"),
-        slot_totals(F.col("amount"), F.col("slot"), months).alias("month_totals"),
-        *[F.expr(f"sum(dp{d}) AS dp{d}") for d in DAYPARTS],
-        *[F.expr(f"sum(pl{p}) AS pl{p}") for p in PLAN_VALUES],
-    )
     return with_cutoff(agg.withColumn("mstats", array_stats(F.col("month_totals"))), snaps)
 
 
@@ -292,28 +274,22 @@ def distinct_weeks(week, months: int):
 def click_summary(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAULT_DOMAINS) -> DataFrame:
     """Entity-level click aggregates per ``(cutoff, uid)``.
 
-    The partial level is keyed by ``(cutoff, uid, slot, week)``: at most about
-    fourteen rows per user and snapshot leave the map side, however many
-    clicks a user makes.
+    Spark combines rows before the shuffle, so one row per user and snapshot
+    leaves each task, however many clicks a user makes.
     """
     months = _months(snaps)
     keys = snapshot_keys(snaps)
     h = history_clicks(clicks, snaps)
     # Long generated lists are written as SQL expressions: one parse each.
-    part = h.groupBy(*keys, "slot", "week").agg(
+    out = h.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.expr(f"count_if(daypart = {d}) AS dp{d}") for d in DAYPARTS],
-        *[F.expr(f"count_if(pid = {int(v)}) AS pid{v}") for v in domains.pid],
-        *[F.expr(f"count_if(param = {int(v)}) AS param{v}") for v in domains.param])
-    out = part.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        F.sum(F.col("n") / (F.lit(1.0) + F.col("week"))).alias("interval_weight"),
+        F.sum(recency_weight("week")).alias("interval_weight"),
         F.min("week").alias("wk_min"), F.max("week").alias("wk_max"),
         distinct_weeks(F.col("week"), months).alias("weeks"),
-        slot_totals(F.col("n"), F.col("slot"), months).alias("month_counts"),
-        *[F.expr(f"sum(dp{d}) AS dp{d}") for d in DAYPARTS],
-        *[F.expr(f"sum(pid{v}) AS pid{v}") for v in domains.pid],
-        *[F.expr(f"sum(param{v}) AS param{v}") for v in domains.param],
+        slot_totals(F.lit(1).cast("long"), F.col("slot"), months).alias("month_counts"),
+        *[F.expr(f"count_if(daypart = {d}) AS dp{d}") for d in DAYPARTS],
+        *[F.expr(f"count_if(pid = {int(v)}) AS pid{v}") for v in domains.pid],
+        *[F.expr(f"count_if(param = {int(v)}) AS param{v}") for v in domains.param],
     ).withColumn("mstats", array_stats(F.col("month_counts")))
     return with_cutoff(out, snaps)
 
@@ -383,11 +359,9 @@ def history_orders(orders: DataFrame, snaps: Snapshots) -> DataFrame:
 def order_summary(orders: DataFrame, snaps: Snapshots) -> DataFrame:
     months = _months(snaps)
     keys = snapshot_keys(snaps)
-    part = history_orders(orders, snaps).groupBy(*keys, "slot").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("pay").alias("pay"), F.sum("discount").alias("discount"),
-        F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("pay")).alias("wpay"))
-    out = part.groupBy(*keys).agg(
-        F.sum("n").alias("n"), F.sum("weight").alias("buy_weight"), F.sum("wpay").alias("real_buy_weight"),
+    out = history_orders(orders, snaps).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("weight").alias("buy_weight"),
+        F.sum(F.col("weight") * F.col("pay")).alias("real_buy_weight"),
         F.sum("pay").alias("real_pay"), F.sum("discount").alias("discount"),
         slot_totals(F.coalesce(F.col("pay"), F.lit(0).cast("long")), F.col("slot"), months).alias("month_pay"),
     ).withColumn("mstats", array_stats(F.col("month_pay")))
@@ -546,10 +520,8 @@ def learn_domains(tables, snap: Snapshot = Snapshot(TRAIN_CUTOFF)) -> DataFrame:
 
 
 def domains_from_table(domain_rows: DataFrame) -> Domains:
-    """Collect a learned domain table (a few dozen codes) into a ``Domains`` value."""
-    rows = domain_rows.select("domain", "value").collect()
-    by = {}
-    for r in rows:
-        by.setdefault(r["domain"], set()).add(int(r["value"]))
-    return Domains(sex=tuple(sorted(by.get("sex", ()))), pid=tuple(sorted(by.get("pid", ()))),
-                   param=tuple(sorted(by.get("param", ()))))
+    """The known codes and those of a learned domain table (a few dozen: each becomes a column)."""
+    by = {name: set(getattr(DEFAULT_DOMAINS, name)) for name in ("sex", "pid", "param")}
+    for r in domain_rows.select("domain", "value").collect():
+        by[r["domain"]].add(r["value"])
+    return Domains(**{name: tuple(sorted(values)) for name, values in by.items()})

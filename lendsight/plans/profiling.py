@@ -81,11 +81,12 @@ def profile_columns(tables: dict, approx: bool = False) -> DataFrame:
         s = _table_stats(name, df, approx)
         stats = s if stats is None else stats.unionByName(s)
         if not approx:
-            for f in df.schema.fields:
-                if _is_numeric(f.dataType):
-                    longs.append(df.where(_present(f.name, f.dataType)).select(
-                        F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                        F.col(f.name).cast("double").alias("value")))
+            entries = [F.struct(F.lit(f.name).alias("column_name"),
+                                F.when(_present(f.name, f.dataType), F.col(f.name).cast("double")).alias("value"))
+                       for f in df.schema.fields if _is_numeric(f.dataType)]
+            if entries:
+                longs.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array(*entries)))
+                             .where(F.col("value").isNotNull()))
     if approx or not longs:
         return stats
     long = longs[0]
