@@ -72,6 +72,7 @@ class VersionedTable:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return spark.createDataFrame([], schema)
             raise
-        latest = commits.groupBy(self.key).agg(F.max(ATTEMPT).alias(ATTEMPT))
-        # One row per key (cutoffs, micro-batches): a small table, broadcast.
-        return data.join(F.broadcast(latest), [self.key, ATTEMPT]).select(*schema.fieldNames())
+        # The comparison holds for every attempt. With a filter on this side of the join
+        # Spark prunes the scan to the folders of the latest attempts.
+        latest = commits.where(F.col(ATTEMPT) > "").groupBy(self.key).agg(F.max(ATTEMPT).alias(ATTEMPT))
+        return data.join(latest, [self.key, ATTEMPT]).select(*schema.fieldNames())
