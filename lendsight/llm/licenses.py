@@ -1,6 +1,7 @@
 """Licence notices in texts, found by the places of their rare words.
 
-The index holds the words of known notices that are rare in the corpus, with their positions.
+The index holds the words of known notices that are rare in the corpus, with their positions, and
+always the rarest words of each notice's key phrase, so that a common notice is found like any other.
 Where several of them stand in a text at the same distance from one another as in a notice, the
 text has that notice, provided that the notice's key phrase occurs too. Plain mentions of a
 licence by name are listed as well. All of it runs as SQL functions.
@@ -8,7 +9,7 @@ licence by name are listed as well. All of it runs as SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendsight.llm.common import broadcast_if_small, stored, text_key, text_or_empty
@@ -45,13 +46,19 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
-def _rare_words(scanned: DataFrame, max_share: float) -> DataFrame:
-    """The index: ``word``, ``notice``, ``place`` and its ``bit`` for words of the notices in at most ``max_share`` of all texts."""
-    listed = [(w, n, i, 1 << i) for n, (_, notice, _) in enumerate(NOTICES) for i, w in enumerate(notice.split())]
+def _rare_words(scanned: DataFrame, max_share: float, min_words: int) -> DataFrame:
+    """The index: ``word``, ``notice``, ``place`` and its ``bit`` for the rare words of the notices.
+
+    Those are words in at most ``max_share`` of all texts and, whatever their share, the rarest
+    ``min_words`` of each notice, taken from its key phrase first: every text with the notice has that.
+    """
+    listed = [(w, n, i, 1 << i, w in phrase.split()) for n, (_, notice, phrase) in enumerate(NOTICES) for i, w in enumerate(notice.split())]
     seen = scanned.select(F.explode("known").alias("word")).groupBy("word").count()
-    places = scanned.sparkSession.createDataFrame(listed, "word string, notice int, place int, bit long")
+    places = scanned.sparkSession.createDataFrame(listed, "word string, notice int, place int, bit long, key boolean")
     most = max_share * scanned.count()
-    return places.join(F.broadcast(seen), "word").where(F.col("count") <= most).select("word", "notice", "place", "bit")
+    rank = F.row_number().over(Window.partitionBy("notice").orderBy(F.desc("key"), "count", "place"))
+    return (places.join(F.broadcast(seen), "word").withColumn("rank", rank)
+            .where((F.col("count") <= most) | (F.col("rank") <= min_words)).select("word", "notice", "place", "bit"))
 
 
 def _has_phrase(text: Column, phrase: str) -> Column:
@@ -85,7 +92,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     has the notices of which at least ``min_words`` distinct rare words stand in their places,
     sorted. ``score`` is m / (m + 1) for the m rare words in place of the best notice, 0.5 for a
     plain mention alone and 0 without labels. A word is rare if at most ``max_share`` of all
-    texts have it. Null texts count as empty.
+    texts have it, or if it is among the rarest ``min_words`` of its notice. Null texts count as empty.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), text_or_empty(f"`{text_col}`").alias("text"))
     low = F.lower("text")
@@ -97,9 +104,9 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.when(low.contains("license"), _named(F.col("words"))).otherwise(none).alias("named"),
         F.array_intersect(known, "words").alias("known"))
     scanned = stored(scanned, "license_words")
-    index = F.broadcast(stored(_rare_words(scanned, max_share), "rare_license_words"))
+    index = F.broadcast(stored(_rare_words(scanned, max_share, min_words), "rare_license_words"))
     rare = sorted({r.word for r in index.select("word").distinct().collect()})
-    each = rows.select("id", text_key("text").alias("text_key"), F.posexplode(words(F.col("text"))).alias("at", "word"))
+    each = rows.where(F.size(phrases) > 0).select("id", text_key("text").alias("text_key"), F.posexplode(words(F.col("text"))).alias("at", "word"))
     placed = (each.where(F.col("word").isin(rare)).join(index, "word")
               .groupBy("id", "text_key", "notice", (F.col("at") - F.col("place")).alias("start"))
               .agg(F.bit_or("bit").alias("places")))

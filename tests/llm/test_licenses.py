@@ -34,6 +34,18 @@ def test_notices_without_a_name_are_found(spark):
     assert got == {40: (["mit"], []), 41: (["cc-by-nc"], [])}
 
 
+def test_common_notices_are_found(spark):
+    # Made-up texts around public licence notices.
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted. File %d"
+    whole = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    many = [bsd % i if i % 3 == 0 else f"some words of no interest, number {i}" for i in range(60)] + [whole] * 2
+    for texts, label in ((many, "bsd"), (["one text", mpl, "source code of the public"], "mpl")):
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        got = {r.id: r.labels for r in licenses.find_licenses(df).where("score > 0.5").collect()}
+        assert got == {i: [label] for i, t in enumerate(texts) if t.startswith(("Redistribution", "This Source"))}
+
+
 def test_odd_and_empty_tables(odd_docs):
     assert licenses.find_licenses(odd_docs).count() == odd_docs.count()
     assert licenses.find_licenses(odd_docs.limit(0)).count() == 0
