@@ -1,7 +1,8 @@
 """Passages that repeat across documents, found as runs of consecutive sentences.
 
-From every sentence on, the shortest run with enough words is hashed. Runs with the same hash
-are copies of one passage; all but the first occurrence are cut out, sentence by sentence.
+From every sentence on, and up to every sentence, the shortest run with enough words is hashed, so
+that runs cover a passage from its first to its last sentence. Runs with the same hash are copies
+of one passage; all but the first occurrence are cut out, sentence by sentence.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ def sentence_ends(text: str) -> list[int]:
 def runs(text: str, min_words: int = 25, alone: int = 50) -> Iterator[tuple[bytes, int, int]]:
     """Key, first sentence and number of sentences of each run.
 
-    A run has at least two sentences and ``min_words`` words; a sentence of ``alone`` words or
-    more is one by itself too. White space doesn't count.
+    A run has at least two sentences and ``min_words`` words, and would not without its first or
+    without its last sentence; a sentence of ``alone`` words or more is one by itself too. White
+    space doesn't count.
     """
     start, keys, sizes = 0, [], []
     for end in sentence_ends(text):
@@ -39,17 +41,19 @@ def runs(text: str, min_words: int = 25, alone: int = 50) -> Iterator[tuple[byte
         sizes.append(len(words))
         keys.append(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")))
         start = end
-    stop, words = 0, 0
-    for first in range(len(sizes)):
-        if sizes[first] >= alone:
-            yield keys[first], first, 1
-        while stop < len(sizes) and (words < min_words or stop - first < 2):
-            words += sizes[stop]
-            stop += 1
-        if words < min_words or stop - first < 2:
-            break
-        yield b"".join(keys[first:stop]), first, stop - first
-        words -= sizes[first]
+    first, words, begun = 0, 0, -1  # the shortest run up to each sentence; the last first sentence that had a run
+    for stop, size in enumerate(sizes, 1):
+        if size >= alone:
+            yield keys[stop - 1], stop - 1, 1
+        words += size
+        while stop - first > 2 and words - sizes[first] >= min_words:
+            if first > begun:
+                yield b"".join(keys[first:stop]), first, stop - first
+            words -= sizes[first]
+            first += 1
+        if words >= min_words and stop - first >= 2:
+            yield b"".join(keys[first:stop]), first, stop - first
+            begun = first
 
 
 def hashed_runs(docs: DataFrame, min_words: int, alone: int) -> DataFrame:
