@@ -3,12 +3,13 @@
 Formats that are certain (an e-mail address, a card number with a right check digit) seed the
 search. The words around seeds are patterns; looser candidates, such as a phone number without
 a country code, count as personal data where trusted patterns surround them. Patterns and
-candidates are scored in turn, each from the other. All of it runs as SQL functions.
+candidates are scored in turn, each from the other; of candidates that overlap, the best scored one
+counts. All of it runs as SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendsight.llm.common import broadcast_if_small, stored, text_key, text_or_empty
@@ -28,12 +29,12 @@ PATTERNS = {
 NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
 
 #: Looser candidates that need trusted words around them: an address without a dot, an IPv6 address,
-#: a card number of unusual length or with a wrong digit, a phone number without a plus sign.
+#: a card number of unusual length or with a wrong digit, a phone number without a plus sign, maybe with 00 in its place.
 CANDIDATES = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++",
     "ip": r"(?<![0-9A-Za-z:])[0-9a-fA-F]{1,4}(?::{1,2}[0-9a-fA-F]{1,4}){3,7}(?![0-9A-Za-z:])",
     "card": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
-    "phone": r"(?<![0-9A-Za-z.+-])\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -][0-9]{3,4}(?![0-9A-Za-z-])",
+    "phone": r"(?<![0-9A-Za-z.+-])(?:00[ -]?[1-9][0-9]{0,2}[ -]?)?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -][0-9]{3,4}(?![0-9A-Za-z-])",
 }
 
 #: Characters looked at on either side of a match for its neighbouring words.
@@ -75,29 +76,45 @@ def _with_words(text: Column, spans: Column, kind: str, sure: bool) -> Column:
     return F.transform(spans, add)
 
 
-def _apart(spans: Column) -> Column:
-    """Drop candidates that overlap the span before or after them; ``spans`` are sorted by start."""
-    def keep(s: Column, i: Column) -> Column:
-        before, after = F.get(spans, i - 1), F.get(spans, i + 1)
-        clear = F.coalesce(before["end"] <= s["start"], F.lit(True)) & F.coalesce(after["start"] >= s["end"], F.lit(True))
-        return s["sure"] | clear
-    return F.filter(spans, keep)
+def _overlaps(which: Column) -> Column:
+    """Whether a span overlaps another one of its text for which ``which`` holds."""
+    order = ["start", "end", "kind", "sure"]
+    before = Window.partitionBy("row").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy("row").orderBy(*map(F.desc, order)).rowsBetween(Window.unboundedPreceding, -1)
+    return (F.coalesce(F.max(F.when(which, F.col("end"))).over(before) > F.col("start"), F.lit(False))
+            | F.coalesce(F.min(F.when(which, F.col("start"))).over(after) < F.col("end"), F.lit(False)))
+
+
+def _candidates(spans: DataFrame) -> DataFrame:
+    """Drop candidates that overlap a certain span, and list in ``rivals`` the kinds of the other candidates that each one overlaps."""
+    clear = spans.withColumn("taken", _overlaps(F.col("sure"))).where("sure OR NOT taken").drop("taken")
+    return clear.withColumn("rivals", F.array_compact(F.array(*(F.when(_overlaps(F.col("kind") == k), k) for k in KINDS))))
+
+
+def _apart(found: Column) -> Column:
+    """Of overlapping spans only the one with the best score, or else the longest; the spans have ``score`` and ``length`` in front."""
+    def add(kept: Column, s: Column) -> Column:
+        return F.when(F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])), kept).otherwise(F.concat(kept, F.array(s)))
+    best_first = F.sort_array(found, asc=False)
+    return F.aggregate(best_first, F.slice(best_first, 1, 0), add)
 
 
 def scored_patterns(seen: DataFrame, rounds: int = 3) -> DataFrame:
-    """Score word patterns by the identifiers they surround; ``seen`` has ``kind``, ``around``, ``value`` and ``sure``.
+    """Score word patterns by the identifiers they surround; ``seen`` has ``kind``, ``around``, ``value``, ``sure`` and ``rivals``.
 
     Returns ``kind``, ``around``, ``score`` and ``seeds``. A pattern scores the sum of its distinct
-    values' scores over one more than their number, values of other kinds included as zeros; a
-    seed scores 1, any other value as much as its best pattern of the round before.
+    values' scores over one more than their number, values of other kinds included as zeros unless
+    they overlap one of its own kind (``rivals``); a seed scores 1, any other value as much as its
+    best pattern of the round before.
     """
-    edges = stored(seen.groupBy("kind", "around", "value").agg(F.max("sure").alias("sure")), "pattern_graph")
-    totals = edges.groupBy("around").agg(F.count("*").alias("n"))
+    edges = stored(seen.groupBy("kind", "around", "value").agg(F.max("sure").alias("sure"), F.min("rivals").alias("rivals")), "pattern_graph")
+    against = F.array(*(F.struct(F.lit(k).alias("kind"), F.count_if((F.col("kind") == k) | ~F.array_contains("rivals", k)).alias("n")) for k in KINDS))
+    totals = edges.groupBy("around").agg(against.alias("of")).select("around", F.inline("of"))
     values = edges.where("sure").select("kind", "value", F.lit(1.0).alias("score")).distinct()
     for i in range(rounds):
         patterns = (edges.join(values, ["kind", "value"], "left").groupBy("kind", "around")
                     .agg(F.sum(F.coalesce("score", F.lit(0.0))).alias("sum"), F.count_if("sure").alias("seeds")).where("seeds > 0")
-                    .join(totals, "around").select("kind", "around", (F.col("sum") / (F.col("n") + 1)).alias("score"), "seeds"))
+                    .join(totals, ["kind", "around"]).select("kind", "around", (F.col("sum") / (F.col("n") + 1)).alias("score"), "seeds"))
         patterns = stored(patterns, "scored_patterns")
         if i < rounds - 1:
             values = (edges.join(patterns.select("kind", "around", "score"), ["kind", "around"])
@@ -111,7 +128,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     ``email``, ``ip``, ``card`` and ``phone`` hold the certain spans. ``found`` holds candidates
     in the surroundings of patterns that score ``min_score`` or more with ``min_seeds`` distinct
-    certain values. Null texts count as empty and have no spans.
+    certain values; they don't overlap. Null texts count as empty and have no spans.
     """
     text = F.col("text")
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), text_or_empty(f"`{text_col}`").alias("text"))
@@ -120,17 +137,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     loose = [F.when(text.contains("@") if k == "email" else text.rlike(p), _with_words(text, matches(text, p), k, False))
              .otherwise(F.array().cast("array<struct<kind:string,sure:boolean,start:bigint,end:bigint,value:string,around:array<string>>>"))
              for k, p in CANDIDATES.items()]
-    by_start = F.transform(F.array_sort(F.transform(F.concat(*sure, *loose), lambda s: F.struct(s["start"].alias("at"), s.alias("s")))), lambda x: x["s"])
     bare = {k: F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in KINDS}
-    rows = rows.select("id", text_key("text").alias("text_key"), *bare.values(), by_start.alias("all"))
-    rows = stored(rows.withColumn("all", _apart(F.col("all"))).withColumn("row", F.monotonically_increasing_id()), "personal_data")
+    rows = rows.select("id", text_key("text").alias("text_key"), *bare.values(), F.concat(*sure, *loose).alias("all"))
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "personal_data")
 
-    each = rows.select("row", F.explode("all").alias("s")).select("row", "s.*")
-    seen = each.select("kind", F.explode("around").alias("around"), "value", "sure")
+    each = stored(_candidates(rows.select("row", F.explode("all").alias("s")).select("row", "s.*")), "identifiers")
+    seen = each.select("kind", F.explode("around").alias("around"), "value", "sure", "rivals")
     trusted = scored_patterns(seen, rounds).where((F.col("score") >= min_score) & (F.col("seeds") >= min_seeds))
     more = (each.where("NOT sure").select("row", "kind", "start", "end", "value", F.explode("around").alias("around"))
-            .join(trusted.select("kind", "around"), ["kind", "around"], "left_semi")
-            .groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end", "value")).alias("found")))
+            .join(trusted.select("kind", "around", "score"), ["kind", "around"])
+            .groupBy("row").agg(F.collect_set(F.struct("score", (F.col("end") - F.col("start")).alias("length"), "kind", "start", "end", "value")).alias("found"))
+            .select("row", F.transform(_apart(F.col("found")), lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", "value")))).alias("found")))
     return (rows.drop("all").join(more, "row", "left").drop("row")
             .withColumn("found", F.coalesce("found", F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>"))))
 
