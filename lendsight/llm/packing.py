@@ -15,6 +15,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -123,9 +124,9 @@ def plan_sequences(counts: dict[int, int], size: int = 1024, step: float = 0.25,
     pieces already placed. Each phase prices fills with one knapsack table
     and takes, for each length, the best fill that holds it, if its value is within ``slack`` of
     the best of all. A fill is repeated for up to ``step`` of its scarcest length, in whole
-    sequences. When every length has fewer than ``1 / step`` pieces left, or no fill is good
-    enough, the rest is packed best fit, longest first. Up to there the work depends on ``size``,
-    not on the number of pieces.
+    sequences. When a phase can take no fill, the lengths that ran short leave the knapsack. When
+    every length in it has fewer than ``1 / step`` pieces left, the rest is packed best fit, longest
+    first. The work depends on ``size``, not on the number of pieces.
     """
     total = np.zeros(size + 1, np.int64)
     for length, n in counts.items():
@@ -134,11 +135,11 @@ def plan_sequences(counts: dict[int, int], size: int = 1024, step: float = 0.25,
     if left[size]:
         plan.append((int(left[size]), Counter({size: 1})))
         left[size] = 0
-    shares, before = np.arange(size + 1) / size, -1
-    while left.max() * step >= 1 and left.sum() != before:
-        before = left.sum()
+    shares, short = np.arange(size + 1) / size, np.zeros(size + 1, bool)
+    while (priced := (left * step >= 1) & ~short).any():
+        before, lacking = left.sum(), set()
         weights = np.exp(-pull * (1 - left / np.maximum(total, 1)))
-        prices = np.where(left * step >= 1, shares * (1 + long_first * shares) * weights, 0)
+        prices = np.where(priced, shares * (1 + long_first * shares) * weights, 0)
         value, last = _knapsack(prices, size)
         for length in np.flatnonzero(prices)[::-1].tolist():
             if prices[length] + value[size - length] < (1 - slack) * value[size]:
@@ -150,17 +151,33 @@ def plan_sequences(counts: dict[int, int], size: int = 1024, step: float = 0.25,
                 for of, n in fill.items():
                     left[of] -= n * times
                 plan.append((times, fill))
-    open_, fills = [], []  # free room and which sequence, sorted
-    for length in range(size - 1, 0, -1):
-        for _ in range(int(left[length])):
-            at = bisect_left(open_, (length, -1))
-            room, k = open_.pop(at) if at < len(open_) else (size, len(fills))
-            if k == len(fills):
-                fills.append(Counter())
-            fills[k][length] += 1
-            if room > length:
-                insort(open_, (room - length, k))
-    return plan + [(1, fill) for fill in fills]
+            else:
+                lacking.update(of for of, n in fill.items() if left[of] < n)
+        if left.sum() == before:
+            short[list(lacking)] = True
+    return plan + _best_fit(left, size)
+
+
+def _best_fit(left: np.ndarray, size: int) -> list[tuple[int, Counter]]:
+    """Pack pieces longest first, each where the least room remains; equal sequences are filled together."""
+    rooms, done = [], []  # free room, a number to sort by, how many sequences, and their fill
+    serial = count()
+    for length in np.flatnonzero(left)[::-1].tolist():
+        n = int(left[length])
+        while n:
+            at = bisect_left(rooms, (length,))
+            room, _, times, fill = rooms.pop(at) if at < len(rooms) else (size, 0, n, Counter())
+            each = min(n, room // length)
+            full = min(times, n // each)
+            n -= full * each
+            if fill and full < times:
+                insort(rooms, (room, next(serial), times - full, fill))
+            fill, room = fill + Counter({length: each}), room - each * length
+            if room:
+                insort(rooms, (room, next(serial), full, fill))
+            else:
+                done.append((full, fill))
+    return done + [(times, fill) for _, _, times, fill in rooms]
 
 
 def _places(plan: list[tuple[int, Counter]]) -> Iterator[tuple[int, int, int, int, int, int]]:

@@ -69,5 +69,17 @@ def test_plans_use_every_piece_in_few_sequences():
     assert len(plan) < 20_000
 
 
+def test_scarce_lengths_do_not_stop_the_planning():
+    for counts, most in (({600: 1_000_000, 1: 5}, 1_000_000), ({600: 1_000_000, 400: 1_000_000, 24: 1_000_000, 1: 5}, 1_000_010),
+                         ({1: 3_000_000, 7: 2}, 2_940), ({500: 999_999, 3: 20, 2: 9}, 500_000)):
+        plan = packing.plan_sequences(counts)
+        used = Counter()
+        for times, fill in plan:
+            assert times > 0 and sum(length * k for length, k in fill.items()) <= 1024
+            used.update({length: times * k for length, k in fill.items()})
+        assert used == counts and len(plan) < 1_000
+        assert sum(times for times, _ in plan) <= most
+
+
 def test_empty_table(odd_docs, vocabulary):
     assert packing.pack(stored(packing.token_pieces(odd_docs.limit(0), vocabulary), "pieces")).count() == 0
