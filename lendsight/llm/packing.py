@@ -118,7 +118,7 @@ def plan_sequences(counts: dict[int, int], size: int = 1024, step: float = 0.25,
                    slack: float = 0.01, long_first: float = 0.3) -> list[tuple[int, Counter]]:
     """Ways to fill sequences, as (how many sequences, number of pieces of each length), that use up ``counts``.
 
-    The linear program over all ways to fill a sequence is solved by multiplicative weights. A
+    Fills are chosen greedily, in whole sequences; no fractional solution is formed. A
     length's price is its share of a sequence, a little more for long pieces (``long_first``), which
     are harder to place later, times a weight that falls at the rate ``pull`` with the share of its
     pieces already placed. Each phase prices fills with one knapsack table
