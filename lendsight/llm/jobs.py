@@ -9,7 +9,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendsight.llm import cover_tree, exact_dedup, licenses, packing, piece_tokens, pii, repeats, secrets, simhash, toxicity
+from lendsight.llm import (cover_tree, exact_dedup, licenses, packing, phrases, piece_tokens, pii, quality, repeats, secrets, simhash,
+                           toxicity)
 from lendsight.llm.common import stored
 from lendsight.llm.spans import written
 
@@ -104,3 +105,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has too, and how many sentences it lost."""
     return repeats.cut_repeats(_table(spark, data_dir, "documents")).select("doc_id", "text", "cut_sentences")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the labels; documents from 0.3 on count as good."""
+    def held_out(doc_id: str) -> Column:
+        return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+    stats = stored(quality.describe(_table(spark, data_dir, "documents")), "text_statistics")
+    model = quality.train(stats, _table(spark, data_dir, "labels").where(~held_out("doc_id")))
+    return quality.score_statistics(stats, model).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
