@@ -85,11 +85,21 @@ def find_phrases(words: np.ndarray, trie: Trie, length: int) -> tuple[np.ndarray
     return at, state
 
 
-def count_longer(words: np.ndarray, trie: Trie, length: int, whole: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases one word longer than those of the trie, one per row, and how often each stands among ``words``.
+def spell(trie: Trie, state: np.ndarray, length: int) -> np.ndarray:
+    """The phrases that end in these states, one per row of word hashes."""
+    words = np.empty((state.size, length), np.int64)
+    for i in reversed(range(length)):
+        parent = trie.check[state]
+        words[:, i] = trie.alphabet[state - trie.base[parent]]
+        state = parent
+    return words
 
-    Hash 0 ends a piece of text. If ``whole``, the trie has all frequent phrases, so the last
-    ``length`` words must be in it too.
+
+def count_longer(words: np.ndarray, trie: Trie, length: int, whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """State, following word and number of the phrases one word longer than those of the trie.
+
+    Hash 0 ends a piece of text. If ``whole``, the trie has all frequent phrases, so the last ``length`` words
+    must be in it too, and the following word is a place in its alphabet. Otherwise it is a hash.
     """
     at, state = find_phrases(words, trie, length)
     if whole:
@@ -100,30 +110,44 @@ def count_longer(words: np.ndarray, trie: Trie, length: int, whole: bool) -> tup
         longer = np.append(words, 0)[at + length] != 0
     at, state = at[longer], state[longer]
     follows, which = np.unique(words[at + length], return_inverse=True)
-    _, first, n = np.unique(state * max(follows.size, 1) + which, return_index=True, return_counts=True)
-    return words[at[first][:, None] + np.arange(length + 1)], n
+    pairs, n = np.unique(state * max(follows.size, 1) + which, return_counts=True)
+    state, which = np.divmod(pairs, max(follows.size, 1))
+    return state, np.searchsorted(trie.alphabet, follows)[which] if whole else follows[which], n
 
 
 def _grow(texts: DataFrame, phrases: DataFrame, length: int, least: int, limit: int) -> DataFrame:
     """``phrase`` and ``f`` for phrases of one word more than ``phrases`` that occur at least ``least`` times."""
     shards = max(1, -(-phrases.count() // limit))
-    counts = []
+    whole, counts = shards == 1, []
     for shard in range(shards):
         mine = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).select("phrase").toArrow()["phrase"].combine_chunks()
         if not len(mine):
             continue
         sent = texts.sparkSession.sparkContext.broadcast(build_trie(mine.flatten().to_numpy().reshape(-1, length)))
+        # With all words at hand, one small number stands for a phrase while it is counted.
+        keys = ["code"] if whole else ["state", "next"]
 
-        def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+        def count(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for b in batches:
                 words = b.column(0).flatten().to_numpy()
                 for lo in range(0, words.size, _BLOCK):
-                    found, n = count_longer(words[lo:lo + _BLOCK + length], sent.value, length, shards == 1)
-                    ends = pa.array(np.arange(len(found) + 1, dtype=np.int32) * (length + 1))
-                    yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(found.ravel())), pa.array(n)], ["phrase", "f"])
+                    state, follows, n = count_longer(words[lo:lo + _BLOCK + length], sent.value, length, whole)
+                    found = [state * sent.value.alphabet.size + follows] if whole else [state, follows]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(n)], [*keys, "f"])
 
-        part = texts.mapInArrow(run, "phrase array<bigint>, f bigint").groupBy("phrase").agg(F.sum("f").alias("f"))
-        counts.append(stored(part.where(F.col("f") >= least), "frequent_phrases"))
+        def name(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                state, follows = b.column(0).to_numpy(), b.column(1).to_numpy()
+                if whole:
+                    state, follows = np.divmod(state, sent.value.alphabet.size)
+                    follows = sent.value.alphabet[follows]
+                phrase = np.column_stack((spell(sent.value, state, length), follows))
+                ends = pa.array(np.arange(len(phrase) + 1, dtype=np.int32) * (length + 1))
+                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(phrase.ravel())), b["f"]], ["phrase", "f"])
+
+        part = texts.mapInArrow(count, ", ".join(f"{k} bigint" for k in [*keys, "f"])).groupBy(*keys).agg(F.sum("f").alias("f"))
+        part = part.where(F.col("f") >= least).mapInArrow(name, "phrase array<bigint>, f bigint")
+        counts.append(stored(part, "frequent_phrases"))
     return reduce(DataFrame.union, counts) if counts else phrases.limit(0)
 
 

@@ -75,3 +75,4 @@ def test_trie_finds_exactly_its_phrases():
     held = set(map(tuple, known.tolist()))
     assert at.tolist() == [i for i in range(words.size - 2) if tuple(words[i:i + 3].tolist()) in held]
     assert len(set(state.tolist())) == len({tuple(words[i:i + 3].tolist()) for i in at})
+    assert phrases.spell(trie, state, 3).tolist() == [words[i:i + 3].tolist() for i in at]
