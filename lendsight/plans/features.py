@@ -26,6 +26,7 @@ from lendsight.functions.scalar import (
 )
 from lendsight.operators.aggregates import cadence, slot_totals
 from lendsight.operators.transforms import attach_features, one_hot
+from lendsight.plans import monthly as mt
 from lendsight.snapshot import (
     CUTOFF, Snapshot, Snapshots, as_snapshots, cutoff_expr, month_slot, snapshot_keys, tag_history, ts_literal,
     with_cutoff,
@@ -107,6 +108,8 @@ def usable_loans(loans: DataFrame, snaps: Snapshots) -> DataFrame:
 def loan_summary(loans: DataFrame, snaps: Snapshots) -> DataFrame:
     """Entity-level loan aggregates per ``(cutoff, uid)``: totals, shares,
     per-month totals array and cadence inputs. The basis of every loan block."""
+    if mt.shareable(snaps):
+        return _loan_summaries(loans, snaps).withColumn("mstats", array_stats("month_totals"))
     months = _months(snaps)
     keys = snapshot_keys(snaps)
     repay = F.when(F.col("plannum") >= F.lit(months + 1) - F.col("slot"),
@@ -127,6 +130,23 @@ def loan_summary(loans: DataFrame, snaps: Snapshots) -> DataFrame:
     return with_cutoff(agg.withColumn("mstats", array_stats(F.col("month_totals"))), snaps)
 
 
+def _loan_summaries(loans: DataFrame, snaps: Snapshots) -> DataFrame:
+    """The same for several snapshots, from one aggregate per user and month."""
+    amount, plan = F.col("amount"), F.col("plannum")
+    plain = {"n": ("sum", F.lit(1).cast("long")), "loan_amount": ("sum", amount), "plannum_total": ("sum", plan.cast("long")),
+             "amt_max": ("max", amount), **mt.count_ifs("daypart", DAYPARTS, "dp"), **mt.count_ifs("plannum", PLAN_VALUES, "pl")}
+
+    def recent(week, k):
+        return {"distanceTimeWeight": ("sum", recency_weight(week)), "loan_weight": ("sum", recency_weight(week) * amount),
+                "repay": ("sum", F.when(plan >= k, amount / plan).otherwise(0.0)), "wk_min": ("min", week), "wk_max": ("max", week)}
+
+    rows = mt.history(loans, "loan_time", snaps).select(
+        KEY, "loan_time", "plannum", decode_amount("loan_amount").alias("amount"), daypart("loan_time").alias("daypart"))
+    monthly = mt.by_month(rows.where((plan > 0) & amount.isNotNull()), "loan_time", _months(snaps), plain, recent)
+    return mt.for_cutoffs(monthly, snaps, mt.hows(plain), mt.hows(recent(F.lit(0), 1)), "loan_amount", "month_totals").withColumnRenamed(
+        "plannum_total", "plannum")
+
+
 def _loan_columns(s: DataFrame, months: int) -> dict:
     n = F.col("n")
     st = F.col("mstats")
@@ -277,6 +297,8 @@ def click_summary(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAUL
     Spark combines rows before the shuffle, so one row per user and snapshot
     leaves each task, however many clicks a user makes.
     """
+    if mt.shareable(snaps):
+        return _click_summaries(clicks, snaps, domains).withColumn("mstats", array_stats("month_counts"))
     months = _months(snaps)
     keys = snapshot_keys(snaps)
     h = history_clicks(clicks, snaps)
@@ -294,6 +316,21 @@ def click_summary(clicks: DataFrame, snaps: Snapshots, domains: Domains = DEFAUL
     return with_cutoff(out, snaps)
 
 
+def _click_summaries(clicks: DataFrame, snaps: Snapshots, domains: Domains) -> DataFrame:
+    """The same for several snapshots, from one aggregate per user and month."""
+    plain = {"n": ("sum", F.lit(1).cast("long")), **mt.count_ifs("daypart", DAYPARTS, "dp"),
+             **mt.count_ifs("pid", domains.pid, "pid"), **mt.count_ifs("param", domains.param, "param")}
+
+    def recent(week, k):
+        return {"interval_weight": ("sum", recency_weight(week)), "wk_min": ("min", week), "wk_max": ("max", week),
+                "weeks": ("or", F.call_function("shiftleft", F.lit(1).cast("long"), week))}
+
+    rows = mt.history(clicks, "click_time", snaps).select(KEY, "click_time", "pid", "param", daypart("click_time").alias("daypart"))
+    monthly = mt.by_month(rows, "click_time", _months(snaps), plain, recent)
+    out = mt.for_cutoffs(monthly, snaps, mt.hows(plain), mt.hows(recent(F.lit(0), 1)), "n", "month_counts")
+    return out.withColumn("weeks", F.bit_count("weeks").cast("long"))
+
+
 def _click_columns(domains: Domains, as_written: bool = False) -> dict:
     n = F.col("n")
     st = F.col("mstats")
@@ -357,8 +394,9 @@ def history_orders(orders: DataFrame, snaps: Snapshots) -> DataFrame:
 
 
 def order_summary(orders: DataFrame, snaps: Snapshots) -> DataFrame:
-    months = _months(snaps)
-    keys = snapshot_keys(snaps)
+    if mt.shareable(snaps):
+        return _order_summaries(orders, snaps).withColumn("mstats", array_stats("month_pay"))
+    keys, months = snapshot_keys(snaps), _months(snaps)
     out = history_orders(orders, snaps).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum("weight").alias("buy_weight"),
         F.sum(F.col("weight") * F.col("pay")).alias("real_buy_weight"),
@@ -368,6 +406,22 @@ def order_summary(orders: DataFrame, snaps: Snapshots) -> DataFrame:
     return with_cutoff(out, snaps)
 
 
+def _order_summaries(orders: DataFrame, snaps: Snapshots) -> DataFrame:
+    """The same for several snapshots, from one aggregate per user and month."""
+    pay = F.col("pay")
+    plain = {"n": ("sum", F.lit(1).cast("long")), "real_pay": ("sum", pay), "discount": ("sum", F.col("discount")),
+             "paid": ("sum", F.coalesce(pay, F.lit(0).cast("long")))}
+
+    def recent(week, k):
+        return {"buy_weight": ("sum", recency_weight(week)), "real_buy_weight": ("sum", recency_weight(week) * pay)}
+
+    discount = decode_or_zero("discount")
+    rows = mt.history(orders, "buy_time", snaps, is_date=True).select(
+        KEY, "buy_time", discount.alias("discount"), net_payment(decode_or_zero("price"), F.col("qty"), discount).alias("pay"))
+    monthly = mt.by_month(rows, "buy_time", _months(snaps), plain, recent)
+    return mt.for_cutoffs(monthly, snaps, mt.hows(plain), mt.hows(recent(F.lit(0), 1)), "paid", "month_pay")
+
+
 def _order_columns(as_written: bool = False) -> dict:
     d = F.col("discount")
     paid = F.col("real_pay")
@@ -470,8 +524,8 @@ def backtest_snapshots(tables, snaps: Sequence[Snapshot], domains: Domains = DEF
     masked total of that month's decoded loans; users without either have 0.
     Later months aren't over yet, so their label is null.
 
-    One scan per log serves all cutoffs: each event is tagged with the
-    snapshots whose history holds it.
+    One scan per log serves all cutoffs. Loans, clicks and purchases are aggregated once per
+    user and month, and each cutoff adds up the months before it.
     """
     feats = feature_table(tables, snaps, domains)
     month = F.lit(totals_month)
