@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendsight.plans import codes as cd
 from lendsight.plans import features as ft
+from lendsight.session import scratch_path
 from lendsight.snapshot import CUTOFF, Snapshot, monthly_cutoffs
-from lendsight.sources.stored import store, stored_or, stored_path
-from lendsight.sources.tables import load_tables
+from lendsight.sources.stored import store, stored_or, stored_path, stored_places
+from lendsight.sources.tables import Tables, load_tables
 
 TRAIN = ft.TRAIN_CUTOFF
 
@@ -156,25 +159,45 @@ def category_domains(spark: SparkSession, data_dir: str, cutoff=TRAIN) -> DataFr
     return ft.learn_domains(load_tables(spark, data_dir), _snap(cutoff))
 
 
-def learned_domains(spark: SparkSession, data_dir: str) -> ft.Domains:
-    """Category codes that get feature columns: the known ones and those seen in the training history.
+def _code_list(tables: Tables, place: Callable[..., str], known=((), ())) -> DataFrame:
+    """The stored list of codes seen in the training history, learned on first use."""
+    path = place("code_list", known)
+    return stored_or(tables.spark, path, lambda: store(cd.learn_codes(tables.clicks, _snap(TRAIN), known), path))
 
-    The learned list is stored, so that training and scoring tables get the same columns.
-    """
-    path = stored_path(spark, data_dir, "category_domains")
-    return ft.domains_from_table(stored_or(spark, path, lambda: store(category_domains(spark, data_dir), path)))
+
+def open_code_vectors(spark: SparkSession, data_dir: str, cutoffs=(TRAIN, ft.SCORE_CUTOFF)) -> DataFrame:
+    """Each user's page and parameter codes as a sparse vector over the codes of the training history."""
+    tables = load_tables(spark, data_dir)
+    codes = _code_list(tables, stored_places(spark, data_dir))
+    return cd.code_vectors(tables.clicks, [_snap(c) for c in cutoffs], codes)
+
+
+def _learned_domains(tables: Tables, place: Callable[..., str]) -> ft.Domains:
+    """Codes with a column of their own: the known ones, and each sex in the register when first asked."""
+    path = place("category_domains")
+    learned = stored_or(tables.spark, path, lambda: store(ft.learn_domains(tables, _snap(TRAIN)).where("domain = 'sex'"), path))
+    return ft.domains_from_table(learned)
+
+
+def _with_other_codes(table: DataFrame, tables: Tables, snaps, place: Callable[..., str]) -> DataFrame:
+    """Add codes without a column of their own as one vector, if the training history has any."""
+    known = ft.DEFAULT_DOMAINS
+    codes = _code_list(tables, place, (known.pid, known.param))
+    return table if codes.isEmpty() else cd.attach_codes(table, tables.clicks, snaps, codes, scratch_path(tables.spark, "code_vectors"))
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with all feature blocks as of 2016-11-01 and the masked label, stored for modelling."""
-    table = ft.training_table(load_tables(spark, data_dir), domains=learned_domains(spark, data_dir))
-    return store(table, stored_path(spark, data_dir, "training_table", ft.FEATURE_FORMAT))
+    tables, place = load_tables(spark, data_dir), stored_places(spark, data_dir)
+    table = ft.training_table(tables, domains=_learned_domains(tables, place))
+    return store(_with_other_codes(table, tables, _snap(TRAIN), place), place("training_table", ft.FEATURE_FORMAT))
 
 
 def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user with the training feature columns as of 2016-12-01, no label, stored for prediction."""
-    table = ft.scoring_table(load_tables(spark, data_dir), domains=learned_domains(spark, data_dir))
-    return store(table, stored_path(spark, data_dir, "scoring_table", ft.FEATURE_FORMAT))
+    tables, place = load_tables(spark, data_dir), stored_places(spark, data_dir)
+    table = ft.scoring_table(tables, domains=_learned_domains(tables, place))
+    return store(_with_other_codes(table, tables, _snap(ft.SCORE_CUTOFF), place), place("scoring_table", ft.FEATURE_FORMAT))
 
 
 def stored_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,11 +212,16 @@ def stored_scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
                      lambda: scoring_table(spark, data_dir))
 
 
-def backtest_feature_snapshots(spark: SparkSession, data_dir: str,
-                               first=dt.date(2016, 9, 1), last=dt.date(2016, 12, 1)) -> DataFrame:
-    """Feature rows for each monthly cutoff from September to December 2016 with the masked
-    total borrowed in the month that follows; null for December, which the logs don't cover."""
-    return ft.backtest_snapshots(load_tables(spark, data_dir), monthly_cutoffs(first, last))
+def backtest_feature_snapshots(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
+    """The training table's columns at every monthly cutoff, with the masked total borrowed in the month that follows.
+
+    Cutoffs follow the months that the logs cover, unless ``first`` and ``last`` name others. The label is
+    null where that month isn't over yet.
+    """
+    tables, place = load_tables(spark, data_dir), stored_places(spark, data_dir)
+    snaps = monthly_cutoffs(first, last) if first and last else [Snapshot(c) for c in ft.covered_cutoffs(tables)]
+    table = ft.backtest_snapshots(tables, snaps, _learned_domains(tables, place))
+    return _with_other_codes(table, tables, snaps, place)
 
 
 def feature_store_refresh(spark: SparkSession, data_dir: str, out: str | None = None,
@@ -223,4 +251,4 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     train = stored_training_table(spark, data_dir).drop("label").withColumn(CUTOFF, F.lit(ft.TRAIN_CUTOFF))
     score = stored_scoring_table(spark, data_dir).withColumn(CUTOFF, F.lit(ft.SCORE_CUTOFF))
     both = train.unionByName(score)
-    return drift(both, feature_columns(both), ft.TRAIN_CUTOFF, ft.SCORE_CUTOFF)
+    return drift(both, [c for c in feature_columns(both) if c != cd.OTHER_CODES], ft.TRAIN_CUTOFF, ft.SCORE_CUTOFF)

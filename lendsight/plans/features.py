@@ -516,6 +516,17 @@ def scoring_table(tables, snap: Snapshot = Snapshot(SCORE_CUTOFF), domains: Doma
     return feature_table(tables, snap, domains).drop(CUTOFF)
 
 
+def covered_cutoffs(tables, least: float = 0.05) -> list[dt.date]:
+    """The cutoffs after each month that the logs cover.
+
+    A month counts with at least ``least`` of the rows of the fullest one, so stray rows of other years open no snapshot.
+    """
+    times = [(tables.loans, "loan_time"), (tables.clicks, "click_time"), (tables.orders, "buy_time")]
+    logs = [t.groupBy(F.add_months(month_start(c), 1).alias(CUTOFF)).agg(F.count("*").alias("n")) for t, c in times]
+    rows = logs[0].union(logs[1]).union(logs[2]).dropna().groupBy(CUTOFF).agg(F.sum("n").alias("n")).collect()
+    return sorted(r[CUTOFF] for r in rows if r["n"] >= least * max(x["n"] for x in rows))
+
+
 def backtest_snapshots(tables, snaps: Sequence[Snapshot], domains: Domains = DEFAULT_DOMAINS,
                        totals_month=TRAIN_CUTOFF) -> DataFrame:
     """Feature rows for every user at every cutoff plus the next-month label.

@@ -5,13 +5,14 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("t_user", "t_loan", "t_click", "t_order", "t_loan_sum")
 
 
 DUCK_TO_SPARK = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "DATE": "date",
-                 "TIMESTAMP": "timestamp_ntz", "VARCHAR": "string"}
+                 "TIMESTAMP": "timestamp_ntz", "VARCHAR": "string", "INTEGER[]": "array<int>", "DOUBLE[]": "array<double>"}
 
 
 def _connect(data_dir: str):
@@ -32,6 +33,8 @@ def sql_types(sql: str, data_dir: str) -> list:
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):

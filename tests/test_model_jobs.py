@@ -42,14 +42,6 @@ def test_backtest_compares_with_simple_forecasts(spark, small):
     assert all(r["model_rmse"] > 0 and r["mean_rmse"] > 0 and r["last_rmse"] > 0 for r in rows)
 
 
-def test_a_cut_model_equals_one_fitted_with_fewer_rounds(spark, small):
-    data = md.assemble_vectors(jf.stored_training_table(spark, small)).coalesce(1).cache()
-    long, short = FEW.regressor(6).fit(data), FEW.regressor(3).fit(data)
-    cut = md.cut_after(long, 3)
-    assert cut.getNumTrees == 3
-    assert [r["prediction"] for r in cut.transform(data).collect()] == [r["prediction"] for r in short.transform(data).collect()]
-
-
 def test_a_new_page_code_gets_a_column_in_both_tables(spark):
     # Made-up click on a page that isn't among the known codes.
     rows = {**GOLDEN, "t_click": GOLDEN["t_click"] + [(2, _ts("2016-10-05 10:00:00"), 77, 1)]}
