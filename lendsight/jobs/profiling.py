@@ -11,6 +11,8 @@ from lendsight.operators.ranking import sorted_values, top_entities, value_count
 from lendsight.operators.transforms import outliers
 from lendsight.plans import lending
 from lendsight.plans import profiling as pf
+from lendsight.plans.retention import add_activity, retention
+from lendsight.session import scratch_path
 from lendsight.sources.tables import TABLE_NAMES, load_tables
 
 # Default threshold of the outlier report, in masked units (about 390,000 decoded).
@@ -209,3 +211,16 @@ def reconciliation_diff_histogram(spark: SparkSession, data_dir: str) -> DataFra
     """Differences between November totals and the loan log, masked and decoded, in ten bins each."""
     t = load_tables(spark, data_dir)
     return pf.reconciliation_differences(t.loans, t.loan_sums)
+
+
+def activity_retention(spark: SparkSession, data_dir: str, summaries: str | None = None) -> DataFrame:
+    """How many users of one month are active again in a later one, per log.
+
+    The logs' activity is added to the monthly summaries in the folder ``summaries``; given the same folder again with
+    only new days in ``data_dir``, the job never rereads old logs.
+    """
+    path = summaries or scratch_path(spark, "activity")
+    tables = load_tables(spark, data_dir)
+    for name, ts in (("t_loan", "loan_time"), ("t_click", "click_time"), ("t_order", "buy_time")):
+        add_activity(tables[name], name, ts, path)
+    return retention(spark, path)
