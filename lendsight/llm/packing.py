@@ -35,7 +35,8 @@ def byte_level_encoder(tokenizer: str) -> Callable[[str], list[int]]:
     """Token ids of a text for a byte-level BPE vocabulary in the JSON form of ``tokenizers``.
 
     Texts in Latin script go through ``tiktoken``, which gives the same ids several times as fast;
-    others, and texts that spell out a special token, through ``tokenizers``.
+    others, texts that spell out a special token and those with very long white space, on which
+    ``tiktoken`` fails, through ``tokenizers``.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -49,8 +50,11 @@ def byte_level_encoder(tokenizer: str) -> Callable[[str], list[int]]:
     exact = Tokenizer.from_str(tokenizer)
     other = re.compile("|".join(["[^\\x00-\\x7e\\xa1-\\u024f]", *map(re.escape, special)]))
 
+    blank = re.compile(r"\s{10000}")
+
     def encode(text: str) -> list[int]:
-        return exact.encode(text, add_special_tokens=False).ids if other.search(text) else fast.encode_ordinary(text)
+        slow = other.search(text) or len(text) >= 10_000 and blank.search(text)
+        return exact.encode(text, add_special_tokens=False).ids if slow else fast.encode_ordinary(text)
     return encode
 
 

@@ -83,3 +83,9 @@ def test_scarce_lengths_do_not_stop_the_planning():
 
 def test_empty_table(odd_docs, vocabulary):
     assert packing.pack(stored(packing.token_pieces(odd_docs.limit(0), vocabulary), "pieces")).count() == 0
+
+
+def test_very_long_white_space(vocabulary):
+    encode = packing.byte_level_encoder(vocabulary)
+    short, long = (len(encode("a" + " " * n + "b")) for n in (9_000, 2_000_000))
+    assert 0 < short < long
