@@ -1,9 +1,10 @@
 """Packing tokenized documents into sequences of a fixed length.
 
 Only the number of pieces of each length matters for a good packing, so the problem is solved
-on that histogram, whatever the size of the corpus. Ways to fill a sequence are chosen one after
-another by a knapsack over lengths, priced by multiplicative weights that rise for lengths which
-lag behind; whole repetitions of each way are kept, and what remains is packed best fit.
+on that histogram, whatever the size of the corpus. The linear program over all ways to fill a
+sequence is solved by multiplicative weights: they price the lengths, and a knapsack finds the fills
+worth most. The solution says how often to use each fill; whole repetitions are kept, and the
+few pieces left over are packed greedily.
 Documents then look up their place by their rank among pieces of the same length.
 """
 
@@ -118,19 +119,51 @@ def _fill(length: int, size: int, last: np.ndarray) -> Counter:
     return fill
 
 
-def plan_sequences(counts: dict[int, int], size: int = 1024, step: float = 0.25, pull: float = 0.1,
-                   slack: float = 0.01, long_first: float = 0.3) -> list[tuple[int, Counter]]:
+def fractional_plan(total: np.ndarray, size: int, phases: int = 512, step: float = 0.25, pull: float = 0.1,
+                    slack: float = 0.002, gap: float = 1e-4) -> dict[tuple[tuple[int, int], ...], float]:
+    """How often to use each fill, in fractions, so that few sequences hold ``total[length]`` pieces of each length.
+
+    This is the linear program with one variable for each fill. A length's price starts as its share of
+    a sequence and falls at the rate ``pull`` with the number of times that its pieces have been placed, more often than
+    once each in the course of the search. Each phase takes, for each length, the best fill that holds it, if its value is
+    within ``slack`` of the best of all, for ``step`` of its scarcest length. The result is the average of the
+    latest phases, at least half of them, scaled to the tokens in ``total``. Prices also prove how many sequences any
+    plan needs; the search ends once the average is within ``gap`` of that.
+    """
+    lengths, shares = np.flatnonzero(total), np.arange(size + 1) / size
+    if not lengths.size:
+        return {}
+    n, placed, needed, averages = np.maximum(total, 1), np.zeros(size + 1), 0.0, []
+    for phase in range(phases):
+        if phase & (phase - 1) == 0:
+            averages = [*averages[-1:], (Counter(), np.zeros(size + 1))]
+        times_placed = placed / n
+        prices = np.where(total > 0, shares * np.exp(-pull * (times_placed - times_placed[lengths].min())), 0)
+        value, last = _knapsack(prices, size)
+        needed = max(needed, float(total @ prices) / value[size])
+        for length in lengths[::-1].tolist():
+            if prices[length] + value[size - length] < (1 - slack) * value[size]:
+                continue
+            fill = tuple(sorted(_fill(length, size, last).items()))
+            times = step * min(total[of] / k for of, k in fill)
+            for uses, covered in averages:
+                uses[fill] += times
+                for of, k in fill:
+                    covered[of] += k * times
+            for of, k in fill:
+                placed[of] += k * times
+        uses, covered = averages[0]
+        if sum(uses.values()) <= needed * (1 + gap) * (covered / n)[lengths].min():
+            break
+    scale = float(total @ shares) / float(covered @ shares)
+    return {fill: times * scale for fill, times in uses.items()}
+
+
+def plan_sequences(counts: dict[int, int], size: int = 1024) -> list[tuple[int, Counter]]:
     """Ways to fill sequences, as (how many sequences, number of pieces of each length), that use up ``counts``.
 
-    Fills are chosen greedily, in whole sequences; no fractional solution is formed. A
-    length's price is its share of a sequence, a little more for long pieces (``long_first``), which
-    are harder to place later, times a weight that falls at the rate ``pull`` with the share of its
-    pieces already placed. Each phase prices fills with one knapsack table
-    and takes, for each length, the best fill that holds it, if its value is within ``slack`` of
-    the best of all. A fill is repeated for up to ``step`` of its scarcest length, in whole
-    sequences. When a phase can take no fill, the lengths that ran short leave the knapsack. When
-    every length in it has fewer than ``1 / step`` pieces left, the rest is packed best fit, longest
-    first. The work depends on ``size``, not on the number of pieces.
+    The fractional solution is rounded down to whole sequences, the most used fills first, and the
+    rest is packed greedily. The work depends on ``size``, not on the number of pieces.
     """
     total = np.zeros(size + 1, np.int64)
     for length, n in counts.items():
@@ -139,6 +172,28 @@ def plan_sequences(counts: dict[int, int], size: int = 1024, step: float = 0.25,
     if left[size]:
         plan.append((int(left[size]), Counter({size: 1})))
         left[size] = 0
+    solution = fractional_plan(left, size)
+    for fill in sorted(solution, key=solution.get, reverse=True):
+        times = min(int(solution[fill] + 1e-6), *(int(left[of]) // k for of, k in fill))
+        if times:
+            plan.append((times, Counter(dict(fill))))
+            for of, k in fill:
+                left[of] -= k * times
+    return plan + _greedy(left, size)
+
+
+def _greedy(total: np.ndarray, size: int, step: float = 0.25, pull: float = 0.1, slack: float = 0.01,
+            long_first: float = 0.3) -> list[tuple[int, Counter]]:
+    """Pack ``total[length]`` pieces of each length by fills chosen one after another, in whole sequences.
+
+    A length's price is its share of a sequence, a little more for long pieces (``long_first``), which
+    are harder to place later, times a weight that falls at the rate ``pull`` with the share of its
+    pieces already placed. Each phase takes, for each length, the best fill that holds it, if its value is within
+    ``slack`` of the best of all, for up to ``step`` of its scarcest length. When a phase can take no fill, the
+    lengths that ran short leave the knapsack. When every length in it has fewer than ``1 / step``
+    pieces left, the rest is packed best fit, longest first.
+    """
+    left, plan = total.copy(), []
     shares, short = np.arange(size + 1) / size, np.zeros(size + 1, bool)
     while (priced := (left * step >= 1) & ~short).any():
         before, lacking = left.sum(), set()

@@ -81,6 +81,35 @@ def test_scarce_lengths_do_not_stop_the_planning():
         assert sum(times for times, _ in plan) <= most
 
 
+def _fewest(pieces, size):
+    """The true optimum for a few pieces: for each set of them, the fewest sequences and the least room used in the last."""
+    best = [(0, size)] + [None] * (2 ** len(pieces) - 1)
+    for chosen in range(1, len(best)):
+        ways = []
+        for i, length in enumerate(pieces):
+            if chosen >> i & 1:
+                n, used = best[chosen ^ 1 << i]
+                ways.append((n, used + length) if used + length <= size else (n + 1, length))
+        best[chosen] = min(ways)
+    return best[-1][0]
+
+
+def test_plans_are_close_to_the_optimum():
+    rng = random.Random(8)
+    for _ in range(5):
+        pieces = [rng.randrange(60, 700) for _ in range(rng.randrange(1, 10))]
+        fewest = _fewest(pieces, 1024)
+        assert sum(times for times, _ in packing.plan_sequences(Counter(pieces))) <= fewest + 1
+        many = {length: 5_000 * n for length, n in Counter(pieces).items()}
+        assert sum(times for times, _ in packing.plan_sequences(many)) <= 5_000 * fewest * 1.005 + 5, pieces
+
+
+def test_lengths_that_only_fit_in_certain_mixtures():
+    # 50,000 x 510+257+257, 25,000 x 510+510 and 50,000 x 400+400+130
+    plan = packing.plan_sequences({510: 100_000, 400: 100_000, 257: 100_000, 130: 50_000})
+    assert sum(times for times, _ in plan) <= 125_010
+
+
 def test_empty_table(odd_docs, vocabulary):
     assert packing.pack(stored(packing.token_pieces(odd_docs.limit(0), vocabulary), "pieces")).count() == 0
 
