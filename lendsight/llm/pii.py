@@ -37,6 +37,9 @@ CANDIDATES = {
     "phone": r"(?<![0-9A-Za-z.+-])(?:00[ -]?[1-9][0-9]{0,2}[ -]?)?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -][0-9]{3,4}(?![0-9A-Za-z-])",
 }
 
+#: What every looser candidate contains; quicker to search for than the candidate itself.
+CANDIDATE_NEEDS = {"email": "@", "ip": ":[0-9a-fA-F]{1,4}:", "card": "[0-9](?:[ -]?[0-9]){12}", "phone": "[0-9][ -][0-9]{3}"}
+
 
 def valid(kind: str, value: Column) -> Column:
     """Whether a match of a certain format holds up: card check digits, numbers of digits, address parts."""
@@ -152,7 +155,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), text_or_empty(f"`{text_col}`").alias("text"))
     rows = rows.withColumns({k: base_spans(text, k) for k in KINDS})
     sure = [_with_words(F.col(k), k, True) for k in KINDS]
-    loose = [F.when(text.contains("@") if k == "email" else text.rlike(p), _with_words(matches(text, p), k, False))
+    loose = [F.when(text.contains("@") if k == "email" else text.rlike(CANDIDATE_NEEDS[k]) & text.rlike(p), _with_words(matches(text, p), k, False))
              .otherwise(F.array().cast("array<struct<kind:string,sure:boolean,start:bigint,end:bigint,value:string,around:array<string>>>"))
              for k, p in CANDIDATES.items()]
     bare = {k: F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in KINDS}
