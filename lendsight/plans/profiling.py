@@ -247,7 +247,8 @@ def mask_base_search(loans: DataFrame, loan_sums: DataFrame, bases: Sequence[int
     base_arr = F.array(*[F.lit(int(b)) for b in bases])
     detail = (_month_loans(loans, month).select("uid", F.explode(base_arr).alias("base"), "loan_amount")
               .select("uid", "base", decode_amount("loan_amount", F.col("base")).alias("a"))
-              .where(F.col("a").isNotNull()).groupBy("base", "uid").agg(F.sum("a").alias("total")))
+              # A wrong base can decode to amounts near the largest long, whose sum no long holds.
+              .where(F.col("a").isNotNull()).groupBy("base", "uid").agg(F.sum(F.col("a").cast("decimal(20,0)")).alias("total")))
     labels = (loan_sums.select("uid", F.explode(base_arr).alias("base"), "loan_sum")
               .select("uid", "base", decode_amount("loan_sum", F.col("base")).alias("lab"))
               .where(F.col("lab").isNotNull()))
