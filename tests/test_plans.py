@@ -5,11 +5,14 @@ their shuffles."""
 import contextlib
 import io
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendsight.jobs import features as jf
 from lendsight.jobs import profiling as jp
+from lendsight.operators.transforms import attach_features
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -64,3 +67,23 @@ def test_click_aggregates_combine_before_shuffling(spark, data_root):
     for i in exchanges:
         below = next(ln for ln in lines[i + 1:] if "Aggregate" in ln or "Scan" in ln)
         assert "Aggregate" in below and "partial_" in below, below
+
+
+def _exchanged(df) -> list[int]:
+    """How many columns each exchange of the plan moves."""
+    return [int(n) for n in re.findall(r"\) \w*Exchange *\nInput \[(\d+)\]", _formatted(df))]
+
+
+def test_look_back_bands_become_wide_after_the_shuffles(spark, data_root):
+    bands = jf.loan_window_features(spark, os.path.join(data_root, "sf0.001"))
+    assert len(bands.columns) == 92
+    assert _exchanged(bands) and max(_exchanged(bands)) < 20
+
+
+def test_a_wide_block_is_joined_as_one_column(spark):
+    block = spark.range(5).select("id", *[(F.col("id") + i).alias(f"c{i}") for i in range(50)])
+    out = attach_features(spark.range(8), [block], "id")
+    assert _exchanged(out) and max(_exchanged(out)) <= 2
+    rows = {r["id"]: r for r in out.collect()}
+    assert out.columns == block.columns and len(rows) == 8
+    assert list(rows[4]) == [4, *range(4, 54)] and list(rows[7]) == [7] + [None] * 50
